@@ -78,6 +78,41 @@ def listings_carmax(spark: SparkSession, data_dir: str) -> DataFrame:
         "cond")
 
 
+def listings_autotrader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings of autotrader detail pages, each joined to its search card."""
+    return listings.listings_autotrader(Tables(spark, data_dir).captured_pages)
+
+
+def listings_craigslist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings of classifieds postings, with the card's price, posting date and checked city."""
+    t = Tables(spark, data_dir)
+    return listings.listings_craigslist(t.captured_pages, t.metro_gazetteer)
+
+
+def listings_rennlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings from the first post of each forum for-sale thread."""
+    t = Tables(spark, data_dir)
+    return listings.listings_rennlist(t.captured_pages, t.state_codes)
+
+
+def listings_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings of dealer inventory pages."""
+    t = Tables(spark, data_dir)
+    return listings.listings_dealer(t.captured_pages, t.state_codes)
+
+
+def listings_hemmings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings of the classic-car marketplace's detail pages, each combined with its search card."""
+    return listings.listings_hemmings(Tables(spark, data_dir).captured_pages)
+
+
+def model_noise_strip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classic-car marketplace's model text before and after its marketing phrases are removed."""
+    rows = listings.hemmings_details(Tables(spark, data_dir).captured_pages)
+    return rows.select("page_id", "url", F.col("model_text"),
+                       listings.model_noise_strip(F.col("model_text")).alias("model_detail"))
+
+
 def build_sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header rows of usable build-sheet pages."""
     return sheet_pages.build_sheet_headers(Tables(spark, data_dir).captured_pages).select(
