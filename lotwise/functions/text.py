@@ -25,6 +25,16 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: ColumnOrName, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` computed once.
+
+    A helper that uses its input several times (a test and a result, say) would otherwise copy the whole input
+    expression into each use, so nested helpers over a page body would scan the body many times per row.
+    Binding the value as the single element of a one-element array keeps it to one evaluation.
+    """
+    return F.element_at(F.transform(F.array(col(value)), body), 1)
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing whitespace, including tabs, line breaks and Unicode spaces."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
@@ -37,8 +47,8 @@ def delete_breaks(c: ColumnOrName) -> Column:
 
 def clean_text(c: ColumnOrName) -> Column:
     """Delete CR/LF/tab, trim, and blank the placeholder values; NULL stays NULL."""
-    cleaned = strip_ws(delete_breaks(c))
-    return F.when(F.lower(cleaned).isin(PLACEHOLDERS), F.lit("")).otherwise(cleaned)
+    return let(strip_ws(delete_breaks(c)),
+               lambda cleaned: F.when(F.lower(cleaned).isin(PLACEHOLDERS), F.lit("")).otherwise(cleaned))
 
 
 def blank(c: ColumnOrName) -> Column:
@@ -85,15 +95,18 @@ def _numeric_entity_char(entity: Column) -> Column:
 
 def html_unescape(c: ColumnOrName) -> Column:
     """Decode HTML entities: the common named ones plus decimal and hexadecimal character references."""
-    out = col(c)
+    named = col(c)
     for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    refs = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#[xX]?[0-9a-fA-F]+;"), 0))
-    out = F.when(
-        out.contains("&#"),
-        F.aggregate(refs, out, lambda acc, e: F.replace(acc, e, _numeric_entity_char(e))),
-    ).otherwise(out)
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+        named = F.replace(named, F.lit(entity), F.lit(char))
+
+    def numeric(out: Column) -> Column:
+        refs = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#[xX]?[0-9a-fA-F]+;"), 0))
+        return F.when(
+            out.contains("&#"),
+            F.aggregate(refs, out, lambda acc, e: F.replace(acc, e, _numeric_entity_char(e))),
+        ).otherwise(out)
+
+    return F.replace(let(named, numeric), F.lit("&amp;"), F.lit("&"))
 
 
 def strip_tags(c: ColumnOrName) -> Column:

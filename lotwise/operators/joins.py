@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 # A lookup is broadcast only when it is proven to have at most this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
+# Size checks already made, by the semantic hash of the lookup's logical plan and the row limit. Stored tables
+# are written to fresh folders, so a plan that reads changed data has a different hash.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for a lookup, given only after checking that it has at most ``max_rows`` rows.
 
     Larger inputs are returned unhinted, so the planner falls back to a shuffle join (or its own size-based
-    broadcast under adaptive execution).
+    broadcast under adaptive execution). The check runs once per logical plan and is remembered.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
