@@ -106,21 +106,33 @@ def vin_base_code(vin: Column) -> Column:
     ).otherwise(F.concat(F.lit("9"), F.substring(vin, 8, 1), F.substring(vin, 12, 1)))
 
 
+def _refinement_map() -> Column:
+    """Literal map from region ('W' rest of world, 'U' US) + base code + position-10 character to the refined code,
+    plus region + base alone for refinements that ignore position 10."""
+    pairs: list[Column] = []
+    for region in "WU":
+        for b, chars, result in VIN_REFINEMENTS:
+            for ch in chars:
+                pairs += [F.lit(region + b + ch), F.lit(result)]
+    for b, chars, result in US_ONLY_REFINEMENTS:
+        for key in ([b + ch for ch in chars] if chars else [b]):
+            pairs += [F.lit("U" + key), F.lit(result)]
+    return F.create_map(*pairs)
+
+
 def vin_refined_code(vin: Column) -> Column:
-    """Generation code of a full-length VIN after refinement, before the check against the known codes."""
+    """Generation code of a full-length VIN after refinement, before the check against the known codes.
+
+    One lookup in a literal map keeps the generated code small however many refinements there are.
+    """
     base = vin_base_code(vin)
-    us = F.substring(vin, 4, 3) != "ZZZ"
-    p10 = F.substring(vin, 10, 1)
-    expr = None
-    for b, chars, result in VIN_REFINEMENTS:
-        cond = (base == b) & F.lit(chars).contains(p10) & (p10 != "")
-        expr = F.when(cond, F.lit(result)) if expr is None else expr.when(cond, F.lit(result))
-    for b, chars, result in US_ONLY_REFINEMENTS:
-        cond = (base == b) & us
-        if chars:
-            cond = cond & F.lit(chars).contains(p10) & (p10 != "")
-        expr = expr.when(cond, F.lit(result))
-    return expr.otherwise(base)
+    region = F.when(F.substring(vin, 4, 3) == "ZZZ", F.lit("W")).otherwise(F.lit("U"))
+    refinements = _refinement_map()
+    return F.coalesce(
+        F.try_element_at(refinements, F.concat(region, base, F.substring(vin, 10, 1))),
+        F.try_element_at(refinements, F.concat(region, base)),
+        base,
+    )
 
 
 def vin_generation(vin: ColumnOrName, year: ColumnOrName, text: ColumnOrName, rules=GENERATION_RULES) -> Column:

@@ -27,15 +27,19 @@ def run_start_date(pages: DataFrame, source: str, run_id: int):
     return row["d"]
 
 
-def sold_sweep(listings: DataFrame, pages: DataFrame, site_id: int, source: str, run_id: int) -> DataFrame:
+def sold_sweep(listings: DataFrame, pages: DataFrame, site_id: int, source: str, run_id: int,
+               run_date=None) -> DataFrame:
     """The site's stored listings after the run: those the run did not see become sold and inactive.
 
     A listing sold here for the first time gets the run's date as its sold date; one already sold keeps its date.
-    Listings of other sites are not returned.
+    Listings of other sites are not returned. ``run_date`` is the run's start date when the caller knows it;
+    otherwise it is read from the pages.
     """
     seen = seen_urls(pages, source, run_id).withColumn("_seen", F.lit(True))
     site_rows = listings.where(F.col("site_id") == site_id)
-    run_date = F.lit(run_start_date(pages, source, run_id)).cast("date")
+    if run_date is None:
+        run_date = run_start_date(pages, source, run_id)
+    run_date = F.lit(run_date).cast("date")
     marked = site_rows.join(seen, "listing_url", "left")
     gone = F.col("_seen").isNull()
     first_sale = gone & F.coalesce(F.col("sold_state") == 0, F.lit(False))
