@@ -218,3 +218,15 @@ def sold_sweep(spark: SparkSession, data_dir: str, site: int = 1, run_id: int |
     others = listings_df.where(F.col("site_id") != site)
     written = store.write_snapshot(others.unionByName(swept), store.new_snapshot_path(spark, "listings", root))
     return written.where(F.col("site_id") == site).select(*cols)
+
+
+def custom_source_extract(spark: SparkSession, data_dir: str, spec=None) -> DataFrame:
+    """Rows of a source described only by a specification (row pattern, field patterns and converters).
+
+    Without a specification, the dealer inventory search pages are read through the generic extractor, which
+    shows a new source needs no extractor code of its own.
+    """
+    from lotwise.sources.custom import DEALER_INVENTORY_SPEC
+    from lotwise.sources.custom import custom_source_extract as extract
+
+    return extract(Tables(spark, data_dir).captured_pages, spec or DEALER_INVENTORY_SPEC)

@@ -77,3 +77,20 @@ def listing_store_refresh(spark: SparkSession, data_dir: str, root: str | None =
     state, _ = refresh_plan.listing_store_refresh(spark, t.captured_pages, initial, t.site_registry, t.state_codes,
                                                   t.metro_gazetteer, t.search_targets, root)
     return state.listings
+
+
+def page_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the captured pages as a stream and apply them run by run to the stored tables; returns the listings.
+
+    Restarting with the same ``root`` resumes the stream and never applies a run twice.
+    """
+    from lotwise.streaming.ingest import page_stream_ingest as ingest
+
+    t = Tables(spark, data_dir)
+    initial = refresh_plan.StoreState(t.listing_snapshot, t.profile_snapshot, t.sheet_snapshot,
+                                      t.sheet_option_snapshot)
+    lookups = {name: getattr(t, name) for name in ("site_registry", "state_codes", "metro_gazetteer",
+                                                   "search_targets")}
+    target = root or store.new_snapshot_path(spark, "page_stream")
+    state = ingest(spark, f"{data_dir.rstrip('/')}/captured_pages*.parquet", initial, lookups, target)
+    return state.listings

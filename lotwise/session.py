@@ -38,15 +38,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return value
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` only when none is configured (local tests)."""
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        value = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
-    return value
