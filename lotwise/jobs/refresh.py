@@ -36,8 +36,13 @@ def source_run_extract(spark: SparkSession, data_dir: str, source: str | None =
     The quarantined pages are written as a snapshot of their own beside the other stored tables.
     """
     t = Tables(spark, data_dir)
-    obs, rejects = obs_plan.source_run_extract(t.captured_pages, t.site_registry, t.state_codes,
-                                               t.metro_gazetteer, source, run_id)
+    obs, _ = obs_plan.source_run_extract(t.captured_pages, t.site_registry, t.state_codes, t.metro_gazetteer,
+                                         source, run_id)
+    obs = store.write_snapshot(obs, store.new_snapshot_path(spark, "run_observations"))
+    pages = t.captured_pages
+    if run_id is not None:
+        pages = pages.where(F.col("run_id") == run_id)
+    rejects = obs_plan.run_rejects(pages, obs_plan.chosen_sources(t.site_registry, source), obs)
     store.write_snapshot(rejects, store.new_snapshot_path(spark, "run_rejects"))
     return obs
 

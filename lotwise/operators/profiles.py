@@ -29,8 +29,13 @@ def generation_from_text_job(listings: DataFrame) -> DataFrame:
         "listing_id", generation_from_text("listing_year", "listing_model_detail").alias("generation"))
 
 
-def with_sheet_and_options(listings: DataFrame, sheets: DataFrame, options: DataFrame | None = None) -> DataFrame:
-    """Listings with their sheet (by ``vin_id``) as ``sheet_*`` columns and, if given, the sheet's option text."""
+def with_sheet_and_options(listings: DataFrame, sheets: DataFrame, options: DataFrame | None = None,
+                           option_texts: DataFrame | None = None) -> DataFrame:
+    """Listings with their sheet (by ``vin_id``) as ``sheet_*`` columns and, if given, the sheet's option text.
+
+    ``option_texts`` (sheet_id, options) may be passed precomputed, so that a caller joining many batches to the
+    same options aggregates them once.
+    """
     s = sheets.select(
         F.col("sheet_id").alias("vin_id"),
         F.col("msrp").alias("sheet_msrp"),
@@ -38,8 +43,10 @@ def with_sheet_and_options(listings: DataFrame, sheets: DataFrame, options: Data
         F.col("model_detail").alias("sheet_detail"),
     )
     out = listings.join(s, "vin_id", "left")
-    if options is not None:
-        out = out.join(option_text(options).withColumnRenamed("sheet_id", "vin_id"), "vin_id", "left")
+    if option_texts is None and options is not None:
+        option_texts = option_text(options)
+    if option_texts is not None:
+        out = out.join(option_texts.withColumnRenamed("sheet_id", "vin_id"), "vin_id", "left")
     return out
 
 

@@ -167,10 +167,11 @@ def listing_upsert(stored: DataFrame, observations: DataFrame, sheets: DataFrame
     return kept.select(*LISTING_COLUMNS).unionByName(new_rows), rejects
 
 
-def profile_values(listings: DataFrame, sheets: DataFrame, options: DataFrame) -> DataFrame:
+def profile_values(listings: DataFrame, sheets: DataFrame, options: DataFrame,
+                   option_texts: DataFrame | None = None) -> DataFrame:
     """Profile columns computed from each listing and its sheet: generation, body type, gearbox, colour, flags
     and price as a percent of MSRP, keyed by ``listing_id``."""
-    enriched = with_sheet_and_options(listings, sheets, options).withColumn(
+    enriched = with_sheet_and_options(listings, sheets, options, option_texts).withColumn(
         "generation", vin_generation("vin_code", "listing_year", "listing_model_detail"))
     flags = profile_flag_columns(profile_inputs())
     return enriched.select(
@@ -214,22 +215,36 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
 
 
 def profile_upsert(listings: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
-                   as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+                   as_of: dt.date, touched: DataFrame | None = None,
+                   option_texts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Insert new profiles and overwrite known ones from their latest listing; returns (profiles, listings).
 
-    Every listing first gets a profile (:func:`assign_profiles`). Each profile that has listings is then
-    recomputed from its latest listing (latest created, then highest id). A new profile's age is 0 and, when its
-    listing has no sheet, its price ratio is 0; a known profile's age is the days since its vehicle's first
-    stored listing. Profiles without listings are kept as they are. Public ids are kept where valid and unique
-    and new ones are drawn for the rest.
+    Every listing first gets a profile (:func:`assign_profiles`). Each profile in scope is then recomputed from
+    its latest listing (latest created, then highest id). A new profile's age is 0 and, when its listing has no
+    sheet, its price ratio is 0; a known profile's age is the days since its vehicle's first stored listing.
+    Public ids are kept where valid and unique and new ones are drawn for the rest.
+
+    In scope are all profiles that have listings, or, when ``touched`` (site_id, listing_url) is given, only the
+    new profiles and those with a listing at a touched key: a batch then costs work in proportion to what it
+    observed, not to the size of the store. Profiles out of scope are kept as they are.
     """
     assigned = assign_profiles(listings, profiles)
-    latest = (assigned.groupBy("pcf_id")
+    scoped = assigned
+    if touched is not None:
+        hit = (assigned.join(touched.select("site_id", "listing_url").distinct(), ["site_id", "listing_url"],
+                             "left_semi")
+               .select("pcf_id").unionByName(assigned.where("_new_profile").select("pcf_id")).distinct())
+        scoped = assigned.join(hit, "pcf_id", "left_semi")
+    latest = (scoped.groupBy("pcf_id")
               .agg(F.max_by(F.struct("listing_id", "_new_profile"), first_order()).alias("_l"))
               .select(F.col("pcf_id").alias("profile_id"), F.col("_l.listing_id").alias("listing_id"),
                       F.col("_l._new_profile").alias("_new")))
-    values = profile_values(assigned.drop("_new_profile"), sheets, options)
-    ages = listing_age(assigned.drop("_new_profile"), as_of)
+    chosen = assigned.drop("_new_profile").join(latest.select("listing_id"), "listing_id", "left_semi")
+    values = profile_values(chosen, sheets, options, option_texts)
+    # The age of a vehicle depends on all its stored listings, not only the latest one.
+    vehicles = assigned.drop("_new_profile").withColumn("_vkey", vehicle_key())
+    chosen_keys = vehicles.join(latest.select("listing_id"), "listing_id", "left_semi").select("_vkey").distinct()
+    ages = listing_age(vehicles.join(chosen_keys, "_vkey", "left_semi").drop("_vkey"), as_of)
     computed = (latest.join(values, "listing_id").join(ages, "listing_id", "left")
                 .withColumn("listing_age", F.when(F.col("_new"), F.lit(0))
                             .otherwise(F.coalesce("age_days", F.lit(0))).cast("int")))

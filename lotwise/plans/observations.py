@@ -42,6 +42,23 @@ def all_observations(pages: DataFrame, states: DataFrame, gazetteer: DataFrame,
     return out
 
 
+def chosen_sources(registry: DataFrame, source: str | None = None) -> list[str]:
+    """Built-in sources named in the site registry (a lookup of a handful of rows), optionally only ``source``."""
+    registered = [r["site_name"] for r in registry.select("site_name").collect()]
+    return [s for s in SOURCES if s in registered and (source is None or s == source)]
+
+
+def run_rejects(pages: DataFrame, sources: list[str], obs: DataFrame) -> DataFrame:
+    """Quarantined pages of ``sources``: unusable fetches (reason ``status`` or ``empty``) and usable detail pages
+    that gave no observation in ``obs`` (reason ``no_listing``). Pass stored observations to avoid extracting
+    twice."""
+    bad_fetch = page_reject_log(pages.where(F.col("source").isin(sources)))
+    details = pages.where(F.col("source").isin(sources) & (F.col("kind") == "detail") & usable())
+    unparsed = (details.join(obs.select("page_id"), "page_id", "left_anti")
+                .select("page_id", "source", "kind", "status", F.lit("no_listing").alias("reason")))
+    return bad_fetch.select("page_id", "source", "kind", "status", "reason").unionByName(unparsed)
+
+
 def source_run_extract(pages: DataFrame, registry: DataFrame, states: DataFrame, gazetteer: DataFrame,
                        source: str | None = None, run_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Observations of the chosen source and run (all of them when not given), and the quarantined pages.
@@ -55,11 +72,6 @@ def source_run_extract(pages: DataFrame, registry: DataFrame, states: DataFrame,
         p = p.where(F.col("run_id") == run_id)
     if source is not None:
         p = p.where(F.col("source") == source)
-    registered = [r["site_name"] for r in registry.select("site_name").collect()]
-    chosen = [s for s in SOURCES if s in registered and (source is None or s == source)]
+    chosen = chosen_sources(registry, source)
     obs = all_observations(p, states, gazetteer, chosen)
-    bad_fetch = page_reject_log(p.where(F.col("source").isin(chosen)))
-    details = p.where(F.col("source").isin(chosen) & (F.col("kind") == "detail") & usable())
-    unparsed = (details.join(obs.select("page_id"), "page_id", "left_anti")
-                .select("page_id", "source", "kind", "status", F.lit("no_listing").alias("reason")))
-    return obs, bad_fetch.select("page_id", "source", "kind", "status", "reason").unionByName(unparsed)
+    return obs, run_rejects(p, chosen, obs)

@@ -48,12 +48,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (regular expressions over whole page bodies).
+HEAVY_ROW_TABLES = {"captured_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core of the cluster when its scan has fewer splits than that.
+
+    A Parquet file is split by row groups, so a page table stored in a few large row groups would be parsed by a
+    few tasks while the rest of the cluster idles. A round-robin repartition fixes that for the cost of one
+    shuffle of a small input; a large table, stored in many splits, is left alone. Filters and column pruning
+    still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table from ``data_dir`` with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    return spread(df) if name in HEAVY_ROW_TABLES else df
 
 
 class Tables:
