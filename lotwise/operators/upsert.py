@@ -214,21 +214,20 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
     return out
 
 
-def profile_upsert(listings: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
-                   as_of: dt.date, touched: DataFrame | None = None,
-                   option_texts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Insert new profiles and overwrite known ones from their latest listing; returns (profiles, listings).
+def recompute_profiles(assigned: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
+                       as_of: dt.date, touched: DataFrame | None = None,
+                       option_texts: DataFrame | None = None) -> DataFrame:
+    """The next profile table from listings that all have a profile (``assigned``, with a ``_new_profile`` flag).
 
-    Every listing first gets a profile (:func:`assign_profiles`). Each profile in scope is then recomputed from
-    its latest listing (latest created, then highest id). A new profile's age is 0 and, when its listing has no
-    sheet, its price ratio is 0; a known profile's age is the days since its vehicle's first stored listing.
-    Public ids are kept where valid and unique and new ones are drawn for the rest.
+    Each profile in scope is recomputed from its latest listing (latest created, then highest id). A new
+    profile's age is 0 and, when its listing has no sheet, its price ratio is 0; a known profile's age is the
+    days since its vehicle's first stored listing. Public ids are kept where valid and unique and new ones are
+    drawn for the rest. In scope are all profiles that have listings, or, when ``touched`` (site_id,
+    listing_url) is given, only the new profiles and those with a listing at a touched key: a batch then costs
+    work in proportion to what it observed, not to the size of the store. Profiles out of scope are kept.
 
-    In scope are all profiles that have listings, or, when ``touched`` (site_id, listing_url) is given, only the
-    new profiles and those with a listing at a touched key: a batch then costs work in proportion to what it
-    observed, not to the size of the store. Profiles out of scope are kept as they are.
+    ``assigned`` is read several times, so it should be a stored table.
     """
-    assigned = assign_profiles(listings, profiles)
     scoped = assigned
     if touched is not None:
         hit = (assigned.join(touched.select("site_id", "listing_url").distinct(), ["site_id", "listing_url"],
@@ -239,18 +238,30 @@ def profile_upsert(listings: DataFrame, profiles: DataFrame, sheets: DataFrame,
               .agg(F.max_by(F.struct("listing_id", "_new_profile"), first_order()).alias("_l"))
               .select(F.col("pcf_id").alias("profile_id"), F.col("_l.listing_id").alias("listing_id"),
                       F.col("_l._new_profile").alias("_new")))
-    chosen = assigned.drop("_new_profile").join(latest.select("listing_id"), "listing_id", "left_semi")
+    listings = assigned.drop("_new_profile")
+    chosen = listings.join(latest.select("listing_id"), "listing_id", "left_semi")
     values = profile_values(chosen, sheets, options, option_texts)
     # The age of a vehicle depends on all its stored listings, not only the latest one.
-    vehicles = assigned.drop("_new_profile").withColumn("_vkey", vehicle_key())
+    vehicles = listings.withColumn("_vkey", vehicle_key())
     chosen_keys = vehicles.join(latest.select("listing_id"), "listing_id", "left_semi").select("_vkey").distinct()
     ages = listing_age(vehicles.join(chosen_keys, "_vkey", "left_semi").drop("_vkey"), as_of)
     computed = (latest.join(values, "listing_id").join(ages, "listing_id", "left")
                 .withColumn("listing_age", F.when(F.col("_new"), F.lit(0))
                             .otherwise(F.coalesce("age_days", F.lit(0))).cast("int")))
-    old = profiles.select("profile_id", "vid")
-    recomputed = computed.join(old, "profile_id", "left")
+    recomputed = computed.join(profiles.select("profile_id", "vid"), "profile_id", "left")
     untouched = profiles.join(latest.select("profile_id"), "profile_id", "left_anti")
     table = recomputed.select(*PROFILE_COLUMNS).unionByName(untouched.select(*PROFILE_COLUMNS))
-    table = assign_public_ids(table, "profile_id", "vid", "vid").select(*PROFILE_COLUMNS)
+    return assign_public_ids(table, "profile_id", "vid", "vid").select(*PROFILE_COLUMNS)
+
+
+def profile_upsert(listings: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
+                   as_of: dt.date, touched: DataFrame | None = None,
+                   option_texts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Insert new profiles and overwrite known ones from their latest listing; returns (profiles, listings).
+
+    Every listing first gets a profile (:func:`assign_profiles`); the profiles are then recomputed
+    (:func:`recompute_profiles`).
+    """
+    assigned = assign_profiles(listings, profiles)
+    table = recompute_profiles(assigned, profiles, sheets, options, as_of, touched, option_texts)
     return table, assigned.drop("_new_profile").select(*LISTING_COLUMNS)
