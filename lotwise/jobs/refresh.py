@@ -15,7 +15,10 @@ from lotwise.sources.tables import Tables
 
 
 def _all_observations(t: Tables) -> DataFrame:
-    return obs_plan.all_observations(t.captured_pages, t.state_codes, t.metro_gazetteer)
+    """Every source's observations, extracted once and stored, since matching and upserting read them several
+    times."""
+    obs = obs_plan.all_observations(t.captured_pages, t.state_codes, t.metro_gazetteer)
+    return store.write_snapshot(obs, store.new_snapshot_path(t.spark, "observations"))
 
 
 def _snapshot_day(listings: DataFrame) -> dt.date:
