@@ -52,13 +52,21 @@ def first_fetches(pages: DataFrame) -> DataFrame:
 def search_rank(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Rank of each card within its search (run, source, term), by (page_no, pos), from 1 with no gaps.
 
-    The window is partitioned by search, so it spreads over the cluster; one search holds at most a few thousand
-    cards (a few hundred result pages of at most 120 cards).
+    A search term can be hot (one term may hold a large share of all pages), so cards are never windowed per
+    search. Each result page's card count is summed over the earlier pages of its search (a window over one row
+    per page), and a card's rank is that offset plus its position among the cards of its own page (a window over
+    at most one page of cards).
     """
+    page_key = ["run_id", "source", "search_term", "page_no"]
     cards = all_cards(pages, gazetteer).join(first_fetches(pages), "page_id", "left_semi")
-    w = Window.partitionBy("run_id", "source", "search_term").orderBy("page_no", "pos")
-    return cards.select("run_id", "source", "search_term", "page_no", "pos", "url",
-                        F.row_number().over(w).cast("int").alias("rank"))
+    per_page = cards.groupBy(*page_key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy("run_id", "source", "search_term").orderBy("page_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_page.select(*page_key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy(*page_key).orderBy("pos")
+    return cards.join(offsets, page_key).select(
+        "run_id", "source", "search_term", "page_no", "pos", "url",
+        (F.col("_off") + F.row_number().over(within)).cast("int").alias("rank"))
 
 
 def search_limit(ranked: DataFrame, k: int = 50, forum_max_pages: int = cardlib.FORUM_MAX_PAGES) -> DataFrame:

@@ -200,18 +200,20 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
     needs = F.col("pcf_id").isNull()
     repostable = needs & with_text & (blank("vin_code") | F.coalesce(F.col("listing_year") < min_vin_year,
                                                                      F.lit(False)))
-    keyed = listings.withColumn("_tk", F.when(repostable, text_key("listing_title", "listing_description")))
-    linked = keyed.join(donors, "_tk", "left").withColumn("pcf_id", F.coalesce("pcf_id", "_reuse")).drop("_tk",
-                                                                                                        "_reuse")
+    # Only rows that need a profile take part in the joins: the others would all carry a NULL key, and NULL keys
+    # of an outer join all hash to one task.
+    settled = listings.where(~needs).withColumn("_new_profile", F.lit(False))
+    open_rows = listings.where(needs)
+    reposts = (open_rows.where(repostable).withColumn("_tk", text_key("listing_title", "listing_description"))
+               .join(donors, "_tk", "left").withColumn("pcf_id", F.col("_reuse")).drop("_tk", "_reuse"))
+    linked = reposts.unionByName(open_rows.where(~repostable))
     fresh = linked.where(F.col("pcf_id").isNull()).withColumn("_vkey", vehicle_key())
     groups = fresh.groupBy("_vkey").agg(F.min("listing_id").alias("_first_id"))
     numbered = next_ids(groups, profiles, "profile_id", ["_first_id"], "_new_pcf").select("_vkey", "_new_pcf")
-    out = (linked.withColumn("_vkey", F.when(F.col("pcf_id").isNull(), vehicle_key()))
-           .join(numbered, "_vkey", "left")
-           .withColumn("_new_profile", F.col("_new_pcf").isNotNull())
-           .withColumn("pcf_id", F.coalesce("pcf_id", "_new_pcf"))
-           .drop("_vkey", "_new_pcf"))
-    return out
+    created = (fresh.join(numbered, "_vkey").withColumn("pcf_id", F.col("_new_pcf"))
+               .withColumn("_new_profile", F.lit(True)).drop("_vkey", "_new_pcf"))
+    reused = linked.where(F.col("pcf_id").isNotNull()).withColumn("_new_profile", F.lit(False))
+    return settled.unionByName(reused).unionByName(created)
 
 
 def recompute_profiles(assigned: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
