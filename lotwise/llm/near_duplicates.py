@@ -57,7 +57,8 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
 def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
     """``set_id`` and ``codes``: the shingles that each set shares with another one, the rarest first.
 
-    A code holds the number of sets that have the shingle above the bits of its hash, so all rows sort alike.
+    A code holds the number of sets that have the shingle above the bits of its hash, so all rows sort alike. Entries
+    travel packed, a row for each pair of tasks: first to the task that counts their shingle, then to that of their set.
     """
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(text_bytes // BUCKET_BYTES) + 1
@@ -84,11 +85,8 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
                                   names=list(out))
 
     def count(table: pa.Table) -> pa.Table:
-        def all_of(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-
-        of = np.repeat(all_of("sets", np.int64), all_of("sizes", np.uint32))
-        code = all_of("high", np.uint16).astype(np.uint64) << np.uint64(32) | all_of("low", np.uint32)
+        of = np.repeat(_joined(table, "sets", np.int64), _joined(table, "sizes", np.uint32))
+        code = _joined(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | _joined(table, "low", np.uint32)
         order = np.lexsort((of, code))
         of, code = of[order], code[order]
         new = np.ones(len(of), dtype=bool)
@@ -97,15 +95,36 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
         _, which, having = np.unique(code, return_inverse=True, return_counts=True)
         having = having[which]
         of, code, having = (x[having > 1] for x in (of, code, having))
-        code = (np.minimum(having, _MOST_COMMON).astype(np.uint64) << np.uint64(_CODE_BITS) | code).view(np.int64)
-        order = np.argsort(of, kind="stable")
+        code |= np.minimum(having, _MOST_COMMON).astype(np.uint64) << np.uint64(_CODE_BITS)
+        part = mixed(of.view(np.uint64)) % np.uint64(buckets)
+        order = np.lexsort((of, part))
+        of, code, part = of[order], code[order], part[order]
+        out: dict[str, list] = {"part": [], "sets": [], "sizes": [], "codes": []}
+        edges = np.flatnonzero(np.diff(part, prepend=np.uint64(1 << 63), append=np.uint64(1 << 63)))
+        for begin, end in zip(edges[:-1], edges[1:]):
+            sets, size = np.unique(of[begin:end], return_counts=True)
+            out["part"].append(int(part[begin]))
+            out["sets"].append(sets.tobytes())
+            out["sizes"].append(size.astype(np.uint32).tobytes())
+            out["codes"].append(code[begin:end].tobytes())
+        return pa.table({"part": pa.array(out["part"], pa.int64()), **{k: pa.array(out[k], pa.binary()) for k in ("sets", "sizes", "codes")}})
+
+    def gather(table: pa.Table) -> pa.Table:
+        of = np.repeat(_joined(table, "sets", np.int64), _joined(table, "sizes", np.uint32))
+        code = _joined(table, "codes", np.int64)
+        order = np.lexsort((code, of))
         sets, sizes = np.unique(of, return_counts=True)
         codes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(code[order]))
         return pa.table({"set_id": pa.array(sets, pa.int64()), "codes": codes})
 
     return (documents.select("text").mapInArrow(deal, "bucket bigint, sets binary, sizes binary, low binary, high binary")
-            .groupBy("bucket").applyInArrow(count, "set_id bigint, codes array<bigint>")
-            .groupBy("set_id").agg(F.sort_array(F.flatten(F.collect_list("codes"))).alias("codes")))
+            .groupBy("bucket").applyInArrow(count, "part bigint, sets binary, sizes binary, codes binary")
+            .groupBy("part").applyInArrow(gather, "set_id bigint, codes array<bigint>"))
+
+
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The packed numbers of a binary column, row after row."""
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
 
 
 def _overlaps(row: np.ndarray, code: np.ndarray, rows: int) -> np.ndarray:
