@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import languages
+from lotwise.llm.bpe import read_vocabulary, token_digests
+from lotwise.llm.language_model import score_texts
 from lotwise.llm.near_duplicates import near_duplicate_groups
 
 
@@ -29,3 +33,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.train(rows.where(fold(5) != 0))
     found = languages.identify(rows.select("doc_id", "text", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out")), model)
     return found.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a bigram model learned from nine tenths of them."""
+    return score_texts(documents(spark, data_dir).withColumn("held_out", F.coalesce(fold(10) == 0, F.lit(False))))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again.
+
+    ``tokenizer`` is a ``tokenizer.json`` file; by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_digests(documents(spark, data_dir), read_vocabulary(path))

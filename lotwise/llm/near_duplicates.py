@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
+from lotwise.llm.packing import unpacked
 from lotwise.llm.tables import stored
 from lotwise.llm.words import find_words, mixed, shingle_hashes, text_slices, word_hashes
 
@@ -85,8 +86,8 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
                                   names=list(out))
 
     def count(table: pa.Table) -> pa.Table:
-        of = np.repeat(_joined(table, "sets", np.int64), _joined(table, "sizes", np.uint32))
-        code = _joined(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | _joined(table, "low", np.uint32)
+        of = np.repeat(unpacked(table, "sets", np.int64), unpacked(table, "sizes", np.uint32))
+        code = unpacked(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | unpacked(table, "low", np.uint32)
         order = np.lexsort((of, code))
         of, code = of[order], code[order]
         new = np.ones(len(of), dtype=bool)
@@ -110,8 +111,8 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
         return pa.table({"part": pa.array(out["part"], pa.int64()), **{k: pa.array(out[k], pa.binary()) for k in ("sets", "sizes", "codes")}})
 
     def gather(table: pa.Table) -> pa.Table:
-        of = np.repeat(_joined(table, "sets", np.int64), _joined(table, "sizes", np.uint32))
-        code = _joined(table, "codes", np.int64)
+        of = np.repeat(unpacked(table, "sets", np.int64), unpacked(table, "sizes", np.uint32))
+        code = unpacked(table, "codes", np.int64)
         order = np.lexsort((code, of))
         sets, sizes = np.unique(of, return_counts=True)
         codes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(code[order]))
@@ -122,11 +123,6 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
             .groupBy("part").applyInArrow(gather, "set_id bigint, codes array<bigint>"))
 
 
-def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The packed numbers of a binary column, row after row."""
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
-
-
 def _overlaps(row: np.ndarray, code: np.ndarray, rows: int) -> np.ndarray:
     """The product of a 0/1 matrix, given by its entries, with its transpose."""
     order = np.argsort(code, kind="stable")
