@@ -17,6 +17,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,6 +148,15 @@ class Encoder(dict):
 _encoders: dict[int, Encoder] = {}
 
 
+def worker_encoder(sent: Broadcast) -> Encoder:
+    """The encoder of a broadcast vocabulary, built once in each Python worker."""
+    key = len(sent.value.tokens) ^ hash(tuple(sent.value.merges[-100:]))
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(sent.value)
+    return _encoders[key]
+
+
 def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Add the token ids of the whole column ``text`` as an integer array; a null text has none, like an empty one.
 
@@ -154,13 +164,9 @@ def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
     """
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [c for c in documents.columns if c != tokens]
-    number = id(sent) ^ hash(sent.value.tokens[max(sent.value.tokens)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if number not in _encoders:
-            _encoders.clear()
-            _encoders[number] = Encoder(sent.value)
-        encode = _encoders[number].encode
+        encode = worker_encoder(sent).encode
         for batch, data, offsets in text_slices(batches, text):
             found = [encode(data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])]
             ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])])

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lotwise.llm import languages
 from lotwise.llm.bpe import read_vocabulary, token_digests
 from lotwise.llm.language_model import score_texts
+from lotwise.llm.mixing import mixing_amounts
 from lotwise.llm.near_duplicates import near_duplicate_groups
+from lotwise.llm.neighbours import nearest_vectors
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,13 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_digests(documents(spark, data_dir), read_vocabulary(path))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors to each vector whose id 100 divides."""
+    return nearest_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a mix of all sources, half as large again as the documents, takes of each document."""
+    return mixing_amounts(documents(spark, data_dir))
