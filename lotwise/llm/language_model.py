@@ -21,7 +21,7 @@ from lotwise.llm.packing import packed, unpacked
 from lotwise.llm.tables import stored
 from lotwise.llm.words import find_words, mixed, text_slices, word_hashes
 
-MOST_KEYS = 1 << 25
+MOST_KEYS = 1 << 22
 COMMON_WORDS = 1 << 20  # words of a larger share than one in so many have their exact counts broadcast
 BUCKET_BYTES = 12 << 20
 LEVEL_STEP = 1.5
