@@ -191,4 +191,4 @@ def price_to_msrp(price: ColumnOrName, msrp: ColumnOrName) -> Column:
     p = col(price).cast("double")
     m = col(msrp).cast("double")
     ratio = F.try_divide(p, m) * 100.0
-    return F.when(m > 0, F.coalesce(ratio.cast("int"), F.lit(0))).otherwise(F.lit(0))
+    return F.when(m > 0, F.coalesce(ratio.try_cast("int"), F.lit(0))).otherwise(F.lit(0))

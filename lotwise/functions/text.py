@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Named HTML entities decoded by html_unescape, as (entity, character); "&amp;" is decoded last so that an
-# escaped entity such as "&amp;lt;" becomes the literal text "&lt;".
-NAMED_ENTITIES = [
-    ("&quot;", '"'),
-    ("&apos;", "'"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&nbsp;", "\u00a0"),
-]
+# The named characters of HTML, as a JSON map from name to character; Spark folds the parsed map into one literal.
+NAMED_CHARACTERS = json.dumps({name: chr(code) for name, code in name2codepoint.items() if name != "amp"} | {"apos": "'"})
 
 # Values that stand for "no value" in free-text fields, compared lower-cased after cleaning.
 PLACEHOLDERS = ["unavailable", "not specified", "0"]
@@ -94,19 +90,21 @@ def _numeric_entity_char(entity: Column) -> Column:
 
 
 def html_unescape(c: ColumnOrName) -> Column:
-    """Decode HTML entities: the common named ones plus decimal and hexadecimal character references."""
-    named = col(c)
-    for entity, char in NAMED_ENTITIES:
-        named = F.replace(named, F.lit(entity), F.lit(char))
-
-    def numeric(out: Column) -> Column:
-        refs = F.array_distinct(F.regexp_extract_all(out, F.lit(r"&#[xX]?[0-9a-fA-F]+;"), 0))
-        return F.when(
-            out.contains("&#"),
-            F.aggregate(refs, out, lambda acc, e: F.replace(acc, e, _numeric_entity_char(e))),
-        ).otherwise(out)
-
-    return F.replace(let(named, numeric), F.lit("&amp;"), F.lit("&"))
+    """Decode HTML entities: named characters, and decimal and hexadecimal character references.
+
+    Unknown names stay as they are. An escaped ampersand is decoded last, so ``&amp;lt;`` becomes the text ``&lt;``.
+    """
+    names = F.from_json(F.lit(NAMED_CHARACTERS), "map<string,string>")
+
+    def character(entity: Column) -> Column:
+        name = F.regexp_extract(entity, "^&([A-Za-z0-9]+);$", 1)
+        return F.when(entity.startswith("&#"), _numeric_entity_char(entity)).otherwise(F.coalesce(F.try_element_at(names, name), entity))
+
+    def decoded(text: Column) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(text, F.lit("&(?:#[xX]?[0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"), 0))
+        return F.when(text.contains("&"), F.aggregate(found, text, lambda acc, e: F.replace(acc, e, character(e)))).otherwise(text)
+
+    return F.replace(let(c, decoded), F.lit("&amp;"), F.lit("&"))
 
 
 def strip_tags(c: ColumnOrName) -> Column:

@@ -5,38 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import ColumnOrName, col
+from lotwise.functions.text import ColumnOrName, col, let
 
-# Listing title: optional leading whitespace, up to four digits (year), a word (make), an optional word (model)
-# and the rest (trim). Words are runs of non-whitespace.
-LISTING_TITLE_PATTERN = r"(?s)^\s*([0-9]{1,4})\s*(\S+)\s*(\S+)?\s*(.*)$"
 
-# Sheet title: the first place where four digits are followed by one whitespace, a word and one whitespace;
-# the detail is everything after the digits and their whitespace, to the end of the line.
-SHEET_TITLE_PATTERN = r"(?d)([0-9]{4})\s(.*?\s.*?)$"
+def listing_title_parts(title: ColumnOrName) -> dict[str, Column]:
+    """year, make, model and trim: the first three words of a title, and what follows them.
 
+    The first word must be a year of up to four digits. Otherwise, or without a title, the year is NULL and the rest
+    is ''. Missing parts are ''.
+    """
+    text = F.coalesce(col(title), F.lit(""))
+    year = F.regexp_extract(text, r"^\s*(\S*)", 1)
+    dated = year.rlike("^[0-9]{1,4}$")
 
-def listing_title_parts(title: ColumnOrName) -> dict[str, Column]:
-    """year (int, NULL when the title does not start with digits), make, model and trim ('' when missing)."""
-    t = col(title)
-    ok = F.coalesce(t.rlike(LISTING_TITLE_PATTERN), F.lit(False))
+    def after(words: int) -> Column:
+        return F.regexp_replace(text, r"^\s*+(?:\S++\s*+){1,%d}+" % words, "")
 
-    def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(t, LISTING_TITLE_PATTERN, i)).otherwise(F.lit(""))
+    def word(number: int) -> Column:
+        return F.regexp_extract(after(number), r"^\S*", 0)
 
-    return {
-        "year": F.when(ok, F.regexp_extract(t, LISTING_TITLE_PATTERN, 1).try_cast("int")),
-        "make": part(2),
-        "model": part(3),
-        "trim": part(4),
-    }
+    def part(value: Column) -> Column:
+        return F.when(dated, value).otherwise(F.lit(""))
+
+    return {"year": F.when(dated, year.cast("int")), "make": part(word(1)), "model": part(word(2)), "trim": part(after(3))}
 
 
 def sheet_title_parts(title: ColumnOrName) -> dict[str, Column]:
-    """model_year (0 when the rule does not match) and model_detail ('' when it does not)."""
-    t = col(title)
-    ok = F.coalesce(t.rlike(SHEET_TITLE_PATTERN), F.lit(False))
+    """model_year and model_detail: four digits, and all that follows them and one whitespace.
+
+    Only a year with a word and another whitespace after it counts; the first such place is taken. Without one they
+    are 0 and ''.
+    """
+    text = F.coalesce(col(title), F.lit(""))
+    found = F.regexp_extract(text, r"[0-9]{4}\s\S+\s", 0)
+    detail = let(found, lambda f: F.substring(text, F.instr(text, f) + 5, F.length(text)))
     return {
-        "model_year": F.when(ok, F.regexp_extract(t, SHEET_TITLE_PATTERN, 1).try_cast("int")).otherwise(F.lit(0)),
-        "model_detail": F.when(ok, F.regexp_extract(t, SHEET_TITLE_PATTERN, 2)).otherwise(F.lit("")),
+        "model_year": F.when(found != "", F.substring(found, 1, 4).cast("int")).otherwise(F.lit(0)),
+        "model_detail": F.when(found != "", detail).otherwise(F.lit("")),
     }

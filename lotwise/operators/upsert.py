@@ -45,8 +45,15 @@ _KEPT_ON_UPDATE = ["listing_id", "listing_date", "created", "pcf_id", "vin_id",
 
 
 def latest_per_listing(observations: DataFrame) -> DataFrame:
-    """One observation per (site, VIN, URL): the latest capture, since a later page supersedes an earlier one."""
+    """One observation per (site, VIN, URL): the latest capture, since a later page supersedes an earlier one.
+
+    A capture without a VIN takes the one that another capture of its URL shows.
+    """
     keyed = observations.withColumn("_vin", norm_vin("vin"))
+    shown = (keyed.where(F.col("_vin") != "").groupBy("site_id", "url")
+             .agg(F.max_by("_vin", F.struct("fetched_at", "page_id")).alias("_shown")))
+    keyed = keyed.join(shown, ["site_id", "url"], "left").withColumn(
+        "_vin", F.when(F.col("_vin") == "", F.coalesce("_shown", F.lit(""))).otherwise(F.col("_vin"))).drop("_shown")
     cols = [c for c in keyed.columns if c not in ("site_id", "_vin", "url")]
     latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
     return (keyed.groupBy("site_id", "_vin", "url").agg(latest.alias("_o"))
@@ -80,8 +87,13 @@ def listing_match(observations: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("inherit_vin_id", F.when(F.col("match") == NEW_URL, F.col("_first.vin_id")))
         .drop("_first")
     )
+    # Without a VIN the URL alone decides, and the stored VIN stays.
+    by_url = (keys.groupBy("site_id", F.col("listing_url").alias("url"))
+              .agg(F.min_by(F.struct("listing_id", "_vin"), "listing_id").alias("_at")))
     blank_side = (
-        blank_obs.join(exact, ["site_id", "_vin", "url"], "left")
+        blank_obs.join(by_url, ["site_id", "url"], "left")
+        .withColumn("match_listing_id", F.col("_at.listing_id"))
+        .withColumn("_vin", F.coalesce("_at._vin", F.lit(""))).drop("_at")
         .withColumn("match", F.when(F.col("match_listing_id").isNotNull(), F.lit(KNOWN)).otherwise(F.lit(NEW)))
         .withColumn("inherit_pcf_id", F.lit(None).cast("bigint"))
         .withColumn("inherit_vin_id", F.lit(None).cast("bigint"))

@@ -24,7 +24,7 @@ AUTOTRADER_SEARCH_SCHEMA = (
     "description: STRING, colorExteriorSimple: STRING, vdpSeoUrl: STRING>>"
 )
 
-# Only the first five result pages of a forum search are read.
+# A forum search reports the cards of its first five result pages.
 FORUM_MAX_PAGES = 5
 
 # The forum's dealer badge: a span with the classes badge and blue; group 1 is its text.
@@ -145,9 +145,11 @@ def cards_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
-def cards_rennlist(pages: DataFrame, max_pages: int = FORUM_MAX_PAGES) -> DataFrame:
-    """One card per thread row with a title link, on the first ``max_pages`` result pages."""
-    p = _search_pages(pages, "rennlist").where(F.col("page_no") <= max_pages)
+def cards_rennlist(pages: DataFrame, max_pages: int | None = FORUM_MAX_PAGES) -> DataFrame:
+    """One card per thread row with a title link, on the first ``max_pages`` result pages (None: on all)."""
+    p = _search_pages(pages, "rennlist")
+    if max_pages is not None:
+        p = p.where(F.col("page_no") <= max_pages)
     section = after("body", r'<div\b[^>]*\bid="threadslist"')
     rows = blocks_after(section, r"<div\b[^>]*\b" + class_attr("trow") + r"[^>]*>")
     link = link_pattern("title")

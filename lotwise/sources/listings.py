@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.html import element_inner, field
-from lotwise.functions.text import (clean_text, contains_any, element_text, html_unescape, split_first_comma,
-                                    strip_tags, strip_ws)
+from lotwise.functions.text import (clean_text, contains_any, digits_only, element_text, html_unescape, int_or_zero,
+                                    split_first_comma, strip_tags, strip_ws)
 from lotwise.functions.titles import listing_title_parts
 from lotwise.operators.geo import neighborhood_validate
 from lotwise.operators.joins import broadcast_if_small
@@ -229,7 +229,7 @@ def listings_autotrader(pages: DataFrame) -> DataFrame:
         _qaid("span", "cntnt-trim").alias("trim"),
         F.when(contains_any(drive_low, ["2", "front", "rear"]), F.lit("2WD"))
         .when(contains_any(drive_low, ["4", "all"]), F.lit("4WD")).otherwise(drive).alias("drivetrain"),
-        F.when(_qaid("span", "cntnt-transmission") == "", F.lit(""))
+        F.when(F.coalesce(_qaid("span", "cntnt-transmission"), F.lit("")) == "", F.lit(""))
         .otherwise(auto_or_manual(_qaid("span", "cntnt-transmission"))).alias("transmission"),
         _qaid("span", "cntnt-interior").alias("interior_color"),
         _qaid("div", "cntnt-description").alias("description"),
@@ -256,7 +256,8 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Listings from classifieds postings: title, model line, labelled attributes and body, plus the card.
 
     The card gives the price, the posting time (the listing date) and the validated neighbourhood as city; the
-    state is that of the searched metro. Wanted and scam posts give no row; a title with "sold" marks it sold.
+    state is that of the searched metro. A posting whose card was not captured keeps the price on its own page and
+    has no date or city. Wanted and scam posts give no row; a title with "sold" marks it sold.
     """
     p = page_scan(pages, "craigslist", "detail")
     groups = F.regexp_extract_all("body", F.lit(r'(?s)<p\b[^>]*class="attrgroup"[^>]*>(.*?)</p>'), 1)
@@ -277,6 +278,7 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
         parts["trim"].alias("trim"),
         strip_ws(F.concat_ws(" ", parts["model"], parts["trim"])).alias("model_detail"),
         clean_text(element_text(body_text)).alias("description"),
+        int_or_zero(digits_only(field("body", r'<span\b[^>]*class="price"[^>]*>(.*?)</span>'))).alias("page_price"),
         _value(attrs, "VIN").alias("vin"),
         F.when(condition.isNull(), F.lit("")).when(condition == "New", F.lit("New")).otherwise(F.lit("Used"))
         .alias("cond"),
@@ -292,13 +294,14 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     cards = cardlib.cards_craigslist(pages, gazetteer)
     cities = neighborhood_validate(cards, gazetteer_leaf_names(gazetteer))
     card = first_card(cards.join(cities, ["page_id", "pos"], "left")
-                      .select("run_id", "url", "page_id", "pos", "price", "posted_at", "city", "metro_state"))
-    rows = detail.join(card, ["run_id", "url"], "inner")
+                      .select("run_id", "url", "page_id", "pos", "price", "posted_at", "city"))
+    rows = (detail.join(card, ["run_id", "url"], "left")
+            .join(broadcast_if_small(cardlib.metro_states(gazetteer)), "search_term", "left"))
     sold = _sold_by_title(F.col("title"))
     return conform(
         rows.select(
-            "*", F.col("card_price").alias("price"), F.col("card_city").alias("city"),
-            F.col("card_metro_state").alias("state"), F.to_date("card_posted_at").alias("listing_date"),
+            "*", F.coalesce("card_price", "page_price").alias("price"), F.col("card_city").alias("city"),
+            F.col("metro_state").alias("state"), F.to_date("card_posted_at").alias("listing_date"),
             F.when(sold, 1).otherwise(0).alias("sold_state"), F.when(sold, 0).otherwise(1).alias("active"),
         ),
         "craigslist",
@@ -327,7 +330,8 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
     The post's labelled fields give year, make, model, trim, mileage, price, gearbox, drive, colours and VIN; a
     post without Year or Make gives no row. The poster's location gives city and state (state names become
     codes); the post stamp is the listing date. Sold comes from the card's sold mark, a title with "sold" or a
-    closed thread; a dealer badge makes the seller a dealership, and a dealer car under 100 miles is New.
+    closed thread; a dealer badge makes the seller a dealership, and a dealer car under 100 miles is New. A thread
+    whose card was not captured counts as one without badges.
     """
     p = page_scan(pages, "rennlist", "detail")
     post = field("body", r'<div\b[^>]*id="post_message_[^"]*"[^>]*>(.*?)</div>')
@@ -367,13 +371,14 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
                         F.col("fetched_at")).alias("listing_date"),
         F.coalesce(F.col("body").contains("Closed Thread"), F.lit(False)).alias("_closed"),
     ).where(F.col("_year").isNotNull() & F.col("_make").isNotNull() & ~_unwanted(F.col("title"), scam=True))
-    card = first_card(cardlib.cards_rennlist(pages).select("run_id", "url", "page_id", "pos", "badge", "sold"))
-    rows = with_state_code(detail.join(card, ["run_id", "url"], "inner"), states)
+    card = first_card(cardlib.cards_rennlist(pages, max_pages=None)
+                      .select("run_id", "url", "page_id", "pos", "badge", "sold"))
+    rows = with_state_code(detail.join(card, ["run_id", "url"], "left"), states)
     badge = strip_ws(F.coalesce(F.col("card_badge"), F.lit("")))
     seller = (F.when(badge == "Dealer Inventory", F.lit("Dealership")).when(badge == "", F.lit("Private Party"))
               .otherwise(badge))
     miles = F.when(F.col("_miles").rlike("^[0-9]+$"), F.col("_miles").try_cast("int"))
-    sold = (F.col("card_sold") == 1) | _sold_by_title(F.col("title")) | F.col("_closed")
+    sold = F.coalesce(F.col("card_sold") == 1, F.lit(False)) | _sold_by_title(F.col("title")) | F.col("_closed")
     return conform(
         rows.select(
             "*", miles.alias("mileage"), seller.alias("seller_type"),
@@ -427,7 +432,8 @@ def listings_dealer(pages: DataFrame, states: DataFrame) -> DataFrame:
         _value(pairs, "Interior").alias("interior_color"),
         F.coalesce(gearbox, F.lit("")).alias("transmission_detail"),
         F.when(gearbox.isNull(), F.lit("")).otherwise(auto_or_manual(gearbox)).alias("transmission"),
-        F.when(contains_any(drive, ["all", "4wd"]), F.lit("4WD")).otherwise(F.lit("2WD")).alias("drivetrain"),
+        F.when(drive == "", F.lit("")).when(contains_any(drive, ["all", "4wd"]), F.lit("4WD"))
+        .otherwise(F.lit("2WD")).alias("drivetrain"),
         _value(pairs, "VIN").alias("vin"),
         F.when(condition.isNull(), F.lit("")).when(F.lower(condition).contains("new"), condition)
         .otherwise(F.lit("Used")).alias("cond"),
@@ -481,7 +487,7 @@ def hemmings_details(pages: DataFrame) -> DataFrame:
     )
     card = first_card(cardlib.cards_hemmings(pages)
                       .select("run_id", "url", "page_id", "pos", "title", "city", "state", "price", "seller_type"))
-    rows = detail.join(card, ["run_id", "url"], "inner")
+    rows = detail.join(card, ["run_id", "url"], "left")
     parts = listing_title_parts(F.col("card_title"))
     return rows.select(
         "*", parts["year"].alias("listing_year"), parts["make"].alias("make"), parts["model"].alias("model"),
@@ -492,11 +498,12 @@ def hemmings_details(pages: DataFrame) -> DataFrame:
 def listings_hemmings(pages: DataFrame) -> DataFrame:
     """Listings of the classic-car marketplace: labelled mileage, gearbox, colours, VIN and text from the page;
     year, make and model from the card title (marketing phrases stripped); price, place and seller from the card.
-    Wanted and scam adverts give no row; a title with "sold" marks the listing sold."""
+    An advert whose card was not captured has only what its page gives. Wanted and scam adverts give no row; a title
+    with "sold" marks the listing sold."""
     rows = hemmings_details(pages).where(~_unwanted(F.col("card_title"), scam=True))
     rows = with_run_date(rows, pages)
     sold = _sold_by_title(F.col("card_title"))
-    miles = F.when(F.col("_miles") == "", F.lit(0)).otherwise(F.col("_miles").try_cast("double").cast("int"))
+    miles = F.when(F.col("_miles") == "", F.lit(0)).otherwise(F.col("_miles").try_cast("double").try_cast("int"))
     return conform(
         rows.select(
             "*", F.col("card_title").alias("title"), model_noise_strip(F.col("model_text")).alias("model_detail"),

@@ -68,7 +68,8 @@ def listing_csv_rows(listings: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(src).cast("string"), F.lit("")).alias(name) for name, src in EXPORT_COLUMNS])
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "true", "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def listing_csv_export(listings: DataFrame, path: str) -> None:
