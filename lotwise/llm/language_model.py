@@ -24,6 +24,7 @@ from lotwise.llm.words import find_words, mixed, text_slices, word_hashes
 MOST_KEYS = 1 << 22
 COMMON_WORDS = 1 << 20  # words of a larger share than one in so many have their exact counts broadcast
 BUCKET_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20  # of text counted at once; more of it repeats more words
 LEVEL_STEP = 1.5
 DISCOUNT = 0.75
 WEIGHT_STEP = 0.25  # of the natural logarithm, for the weight that a context leaves to single words
@@ -71,7 +72,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     buckets = np.uint64(_buckets(texts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches):
+        for _, data, offsets in text_slices(batches, most=SLICE_BYTES):
             token, times = np.unique(_tokens(data, offsets)[1], return_counts=True)
             yield packed(token % buckets, {"words": token, "times": times.astype(np.uint32)})
 
@@ -150,7 +151,7 @@ def _common_pairs(texts: DataFrame, words: WordModel) -> DataFrame:
     buckets = np.uint64(_buckets(texts))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches):
+        for _, data, offsets in text_slices(batches, most=SLICE_BYTES):
             doc, token = _tokens(data, offsets)
             word, which = np.unique(token, return_inverse=True)
             common = shared.value.filter.levels(word)[which] > 0
@@ -217,7 +218,7 @@ def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
         model, (word, count) = sent.value
         word = word.view(np.uint64)
         row = TaskContext.get().partitionId() << 33
-        for batch, data, offsets in text_slices(batches):
+        for batch, data, offsets in text_slices(batches, most=SLICE_BYTES):
             size = batch.num_rows
             doc, token = _tokens(data, offsets)
             log = model.log10(_before(doc, token), token)
@@ -228,7 +229,7 @@ def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
             ends = pa.array(np.concatenate([[0], np.cumsum(rest)]), pa.int32())
             yield pa.record_batch([
                 pa.array(np.arange(row, row + size)), batch.column("doc_id"), batch.column(held_out), pa.array(np.bincount(doc, minlength=size)),
-                pa.array(np.bincount(doc[found], minlength=size)), pa.array(np.bincount(doc[found], weights=base, minlength=size)),
+                pa.array(np.bincount(doc[found], minlength=size)), pa.array(np.bincount(doc[found], weights=base, minlength=size), pa.float64()),
                 pa.array(np.bincount(doc, weights=log, minlength=size)), pa.ListArray.from_arrays(ends, pa.array(token[~found].view(np.int64)))],
                 names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
             row += size

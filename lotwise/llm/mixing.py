@@ -24,12 +24,12 @@ MOST_COPIES = 2
 BLOCK_DOCUMENTS = 256
 SHARD_WORDS = 4_000_000
 SEED = "mix"
+SPACE = " \t\n\x0b\x0c\r"
 
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    space = " \t\n\x0b\x0c\r"
-    inner = F.btrim(text, F.lit(space))
+    inner = F.btrim(text, F.lit(SPACE))
     return F.when(F.length(inner) > 0, F.size(F.split(inner, "[ \\x09-\\x0D]+"))).otherwise(0).cast("bigint")
 
 
@@ -175,7 +175,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     empty table, add nothing to any target and are left out. Rows that repeat a ``doc_id`` are taken or left together.
     """
     plan = plan_mix(stored(documents.select("doc_id", "source", word_count("text").alias("size"))))
-    rows = with_draws(documents, plan).where(F.size("shards") > 0)
+    rows = with_draws(documents.where(F.length(F.btrim("text", F.lit(SPACE))) > 0), plan).where(F.size("shards") > 0)
     columns = [F.col(c) for c in documents.columns]
     rows = rows.select(*columns, F.posexplode("shards").alias("_copy", "_shard"))
     shards = int(plan.sources.agg(F.sum("target")).first()[0] or 0) // SHARD_WORDS + 1

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 50_000
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -50,8 +50,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(forward, dtype=np.uint64), np.cumprod(backward, dtype=np.uint64)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into slices of a few megabytes of text, so that memory does not follow the batch size.
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into slices of at most ``most`` bytes of text, so that memory does not follow the batch size.
 
     Yields the slice, the bytes of its texts one after another, and the offsets of the texts. A null text is empty; a
     text longer than the limit comes alone and whole.
@@ -63,7 +63,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
         first = 0
         while first < len(texts):
-            last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
             last = min(max(last, first + 1), len(texts), first + SLICE_ROWS)
             begin, end = int(offsets[first]), int(offsets[last])
             yield batch.slice(first, last - first), data[begin:end], offsets[first:last + 1] - begin
