@@ -28,8 +28,8 @@ from lotwise.llm.words import text_slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _NEVER = 1 << 40
-_MOST_WORDS = 400_000  # remembered at once in a worker
-_MOST_PAIRS = 1_000_000
+_MOST_WORDS = 250_000  # remembered at once in a worker
+_MOST_PAIRS = 300_000
 _DECODE_ROWS = 2_000
 
 
