@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotwise.llm.tables import map_batches
 from lotwise.llm.words import text_slices
 
 # The word split of byte-level vocabularies: English endings, letters, digits, other signs, white space.
@@ -174,7 +175,7 @@ def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
             yield pa.record_batch([*(batch.column(c) for c in kept), ids], names=[*kept, tokens])
 
     schema = T.StructType([*(documents.schema[c] for c in kept), T.StructField(tokens, T.ArrayType(T.IntegerType()))])
-    return documents.select(*kept).mapInArrow(run, schema)
+    return documents.select(*kept).transform(map_batches, run, schema)
 
 
 def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
@@ -206,7 +207,7 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
                 yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], names=[*kept, text])
 
     schema = T.StructType([*(documents.schema[c] for c in kept), T.StructField(text, T.StringType())])
-    return documents.select(*kept, tokens).mapInArrow(run, schema)
+    return documents.select(*kept, tokens).transform(map_batches, run, schema)
 
 
 def token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.tables import stored
+from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, shingle_hashes, text_slices, word_hashes
 
 BITS = 64
@@ -54,7 +54,7 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
             yield pa.record_batch([*(batch.column(f.name) for f in kept), *found], names=[*(f.name for f in kept), *names])
 
     schema = rows.select(*(f.name for f in kept), *(F.lit(0).cast("bigint").alias(n) for n in names)).schema
-    return rows.select(*(f.name for f in kept), *texts).mapInArrow(run, schema)
+    return rows.select(*(f.name for f in kept), *texts).transform(map_batches, run, schema)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.frequency_filter import FrequencyFilter, frequency_filter
 from lotwise.llm.packing import packed, unpacked
-from lotwise.llm.tables import stored
+from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, mixed, text_slices, word_hashes
 
 MOST_KEYS = 1 << 22
@@ -81,7 +81,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         total = np.bincount(which, weights=unpacked(table, "times", np.uint32)).astype(np.int64)
         return pa.table({"word": pa.array(word.view(np.int64)), "count": pa.array(total)})
 
-    return (texts.select("text").mapInArrow(deal, "part bigint, words binary, times binary")
+    return (texts.select("text").transform(map_batches, deal, "part bigint, words binary, times binary")
             .groupBy("part").applyInArrow(add, "word bigint, count bigint"))
 
 
@@ -167,7 +167,7 @@ def _common_pairs(texts: DataFrame, words: WordModel) -> DataFrame:
         return pa.table({"pair": pa.array(pair.view(np.int64)), "key": pa.array(mixed(pair).view(np.int64)), "level": pa.array(_level(count, least).astype(np.int32))})
 
     least = words.least
-    return (texts.select("text").mapInArrow(deal, "part bigint, pairs binary, times binary")
+    return (texts.select("text").transform(map_batches, deal, "part bigint, pairs binary, times binary")
             .groupBy("part").applyInArrow(keep, "pair bigint, key bigint, level int"))
 
 
@@ -189,7 +189,7 @@ def _context_weights(kept: DataFrame, counts: DataFrame, least: int) -> Frequenc
             key = _halves(batch.column("context").to_numpy().view(np.uint64))
             yield pa.record_batch([pa.array(key.view(np.int64)), batch.column("level")], names=["key", "level"])
 
-    return frequency_filter(rows.mapInArrow(keyed, "key bigint, level int"))
+    return frequency_filter(rows.transform(map_batches, keyed, "key bigint, level int"))
 
 
 def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -234,7 +234,7 @@ def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
                 names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
             row += size
 
-    rows = stored(documents.select("doc_id", "text", held_out).mapInArrow(
+    rows = stored(documents.select("doc_id", "text", held_out).transform(map_batches, 
         score, f"row bigint, doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, known bigint, "
                "base double, score double, rest array<bigint>"))
     rare = (rows.select("row", F.explode("rest").alias("word")).join(counts.where(F.col("count") < share), "word").groupBy("row")

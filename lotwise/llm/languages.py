@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.llm.tables import map_batches
 from lotwise.llm.words import mixed, text_slices
 
 ORDER = 4
@@ -195,7 +196,7 @@ def train(labelled: DataFrame, characters: int = 1_500_000) -> LanguageModels:
                                   names=[*names, "times"])
 
     names = [*(f"c{k}" for k in range(ORDER)), "language"]
-    counted = (sample.where("NOT calibrates").mapInArrow(count, ", ".join(f"{n} int" for n in names) + ", times bigint")
+    counted = (sample.where("NOT calibrates").transform(map_batches, count, ", ".join(f"{n} int" for n in names) + ", times bigint")
                .groupBy(*names).agg(F.sum("times").alias("times")).toArrow())
     columns = {n: counted.column(n).to_numpy() for n in [*names, "times"]}
     grams = np.column_stack([columns[f"c{k}"] for k in range(ORDER)]).astype(np.uint32).reshape(-1, ORDER)
@@ -210,7 +211,7 @@ def train(labelled: DataFrame, characters: int = 1_500_000) -> LanguageModels:
             keep = letters & (size >= 100)
             yield pa.record_batch([pa.array(x[keep]) for x in (own, mean[at, own], spread[at, own])], names=["language", "mean", "spread"])
 
-    limits = (sample.where("calibrates").mapInArrow(usual, "language int, mean double, spread double").groupBy("language")
+    limits = (sample.where("calibrates").transform(map_batches, usual, "language int, mean double, spread double").groupBy("language")
               .agg(F.avg("mean"), F.stddev_pop("mean"), F.avg("spread"), F.max("mean")).collect())
     model.usual = np.tile([-model.unseen, 0.0, 0.0, 0.0], (len(languages), 1))  # for a language without calibration texts
     for language, *values in limits:
@@ -248,4 +249,4 @@ def identify(documents: DataFrame, model: LanguageModels) -> DataFrame:
 
     schema = documents.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cross_entropy"),
                               F.lit(True).alias("accepted")).schema
-    return documents.select(*kept).mapInArrow(run, schema)
+    return documents.select(*kept).transform(map_batches, run, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.components import connected_components
 from lotwise.llm.packing import unpacked
-from lotwise.llm.tables import stored
+from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, mixed, shingle_hashes, text_slices, word_hashes
 
 BUCKET_BYTES = 12 << 20  # text whose shingles meet in one task
@@ -52,7 +52,7 @@ def shingle_sets(documents: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(size.astype(np.int64)), pa.array(identity)],
                                   names=["doc_id", "n_shingles", "set_id"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, n_shingles bigint, set_id bigint")
+    return documents.select("doc_id", "text").transform(map_batches, rows, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
 def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
@@ -118,7 +118,7 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
         codes = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(code[order]))
         return pa.table({"set_id": pa.array(sets, pa.int64()), "codes": codes})
 
-    return (documents.select("text").mapInArrow(deal, "bucket bigint, sets binary, sizes binary, low binary, high binary")
+    return (documents.select("text").transform(map_batches, deal, "bucket bigint, sets binary, sizes binary, low binary, high binary")
             .groupBy("bucket").applyInArrow(count, "part bigint, sets binary, sizes binary, codes binary")
             .groupBy("part").applyInArrow(gather, "set_id bigint, codes array<bigint>"))
 

@@ -14,6 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from lotwise.llm.bpe import Encoder, Vocabulary, worker_encoder
+from lotwise.llm.tables import map_batches
 from lotwise.llm.words import text_slices
 
 LEAF_CHARS = 512
@@ -99,4 +100,4 @@ def edited_token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFra
 
     names = ["n_tokens", "edited_tokens", "edited_chars", "encoded_chars"]
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text", "edits").mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names))
+    return documents.select("doc_id", "text", "edits").transform(map_batches, run, f"doc_id {kind}, " + ", ".join(f"{n} bigint" for n in names))
