@@ -34,7 +34,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to its text again."""
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = docs.select("doc_id", "source", "lang", F.sha2("text", 256).alias("digest"), "text")
-    tokens = stored(with_tokens(rows, vocabulary).drop("text"))  # so that encoders and decoders don't share a worker's memory
+    tokens = stored(with_tokens(rows, vocabulary))  # so that encoders and decoders don't share a worker's memory
     decoded = with_text(tokens.withColumn("ids", F.col("tokens")), vocabulary, tokens="ids")
     return decoded.select("doc_id", "source", "lang", "tokens", F.size("tokens").alias("n_tokens"),
                           (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"))

@@ -29,9 +29,9 @@ from lotwise.llm.words import text_slices
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 _NEVER = 1 << 40
-_MOST_WORDS = 250_000  # remembered at once in a worker
-_MOST_PAIRS = 300_000
-_DECODE_ROWS = 2_000
+_MOST_WORDS = 150_000  # remembered at once in a worker
+_MOST_PAIRS = 200_000
+_DECODE_IDS = 1 << 18  # decoded at once
 
 
 def _byte_letters() -> dict[str, int]:
@@ -135,6 +135,11 @@ class Encoder(dict):
             self[word] = packed
         return packed
 
+    def forget(self) -> None:
+        """Free what earlier texts left: words and pairs of tokens are worked out again when next asked for."""
+        self.clear()
+        self.fits.clear()
+
     def encode(self, text: str) -> bytes:
         if len(self) > _MOST_WORDS:
             self.clear()
@@ -159,12 +164,13 @@ def worker_encoder(sent: Broadcast) -> Encoder:
 
 
 def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """Add the token ids of the whole column ``text`` as an integer array; a null text has none, like an empty one.
+    """Replace the column ``text`` by the token ids of the whole text; a null text has none, like an empty one.
 
-    Special tokens written out in a text are taken as such. A column named like ``tokens`` is replaced.
+    Special tokens written out in a text are taken as such. A column named like ``tokens`` is replaced. Texts do not
+    travel back from Python; a caller that needs both joins them by key or selects the text under a second name.
     """
     sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [c for c in documents.columns if c != tokens]
+    kept = [c for c in documents.columns if c not in (text, tokens)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = worker_encoder(sent).encode
@@ -175,7 +181,7 @@ def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
             yield pa.record_batch([*(batch.column(c) for c in kept), ids], names=[*kept, tokens])
 
     schema = T.StructType([*(documents.schema[c] for c in kept), T.StructField(tokens, T.ArrayType(T.IntegerType()))])
-    return documents.select(*kept).transform(map_batches, run, schema)
+    return documents.select(*kept, text).transform(map_batches, run, schema)
 
 
 def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
@@ -192,19 +198,21 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, start = sent.value
-        for whole in batches:
-            for first in range(0, whole.num_rows, _DECODE_ROWS):
-                batch = whole.slice(first, _DECODE_ROWS)
-                lists = batch.column(tokens)
-                decoded = []
-                for row in range(len(lists)):
-                    ids = lists[row].values
-                    ids = ids.to_numpy(zero_copy_only=False) if ids is not None else np.zeros(0, dtype=np.int32)
-                    length = start[ids + 1] - start[ids]
-                    end = np.cumsum(length)
-                    at = np.arange(end[-1] if len(end) else 0) + np.repeat(start[ids] - end + length, length)
-                    decoded.append(data[at].tobytes().decode("utf-8", "replace"))
-                yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], names=[*kept, text])
+        for encoder in _encoders.values():  # this worker may have encoded before
+            encoder.forget()
+
+        def bytes_of(ids: np.ndarray) -> bytes:
+            length = start[ids + 1] - start[ids]
+            end = np.cumsum(length)
+            return data[np.arange(end[-1]) + np.repeat(start[ids] - end + length, length)].tobytes()
+
+        for batch in batches:
+            decoded = []
+            for row in batch.column(tokens):
+                ids = row.values.to_numpy(zero_copy_only=False) if row.values is not None else np.zeros(0, dtype=np.int32)
+                parts = [bytes_of(ids[k:k + _DECODE_IDS]) for k in range(0, len(ids), _DECODE_IDS)]
+                decoded.append(b"".join(parts).decode("utf-8", "replace"))
+            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], names=[*kept, text])
 
     schema = T.StructType([*(documents.schema[c] for c in kept), T.StructField(text, T.StringType())])
     return documents.select(*kept, tokens).transform(map_batches, run, schema)
@@ -212,7 +220,7 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
 
 def token_digests(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode every text: its number of tokens and the SHA-256 of its ids (joined by commas) and decoded text."""
-    encoded = with_tokens(documents.select("doc_id", "text"), vocabulary).drop("text")
+    encoded = with_tokens(documents.select("doc_id", "text"), vocabulary)
     ids = F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256)
     encoded = encoded.select("doc_id", "tokens", F.size("tokens").cast("bigint").alias("n_tokens"), ids.alias("ids_sha256"))
     return with_text(encoded, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -98,8 +98,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word: a polynomial in its bytes, read off running sums over the whole slice."""
-    size = max(SLICE_BYTES, 1 << int(len(data)).bit_length())
-    forward, backward = _powers(size)
+    forward, backward = _powers(SLICE_BYTES) if len(data) <= SLICE_BYTES else _powers.__wrapped__(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[data] * forward[:len(data)], out=sums[1:])
     return mixed((sums[words.end] - sums[words.start]) * backward[words.start])
