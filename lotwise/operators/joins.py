@@ -23,3 +23,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if key not in _CHECKED:
         _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _CHECKED[key] else df
+
+
+def left_join_known(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "listing_id") -> DataFrame:
+    """``rows`` left-joined with ``lookup`` on ``key``, with the rows that have no key spread over all tasks.
+
+    A NULL key matches nothing, but a shuffle join on it would still send all such rows to one task. Here they get a
+    key of their own from ``spread_by`` that no lookup has.
+    """
+    own = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("none "), F.col(spread_by).cast("string")))
+    keyed = lookup.withColumn("_key", F.col(key).cast("string")).drop(key)
+    return rows.withColumn("_key", own).join(keyed, "_key", "left").drop("_key")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.profile import ProfileInputs, body_type, price_to_msrp, profile_flag_columns
 from lotwise.functions.vehicle import generation_from_text, vin_generation, vin_model_year
+from lotwise.operators.joins import left_join_known
 from lotwise.operators.keys import assign_public_ids
 from lotwise.operators.sheets import option_text
 
@@ -42,11 +43,11 @@ def with_sheet_and_options(listings: DataFrame, sheets: DataFrame, options: Data
         F.col("model_year").alias("sheet_year"),
         F.col("model_detail").alias("sheet_detail"),
     )
-    out = listings.join(s, "vin_id", "left")
+    out = left_join_known(listings, s, "vin_id")
     if option_texts is None and options is not None:
         option_texts = option_text(options)
     if option_texts is not None:
-        out = out.join(option_texts.withColumnRenamed("sheet_id", "vin_id"), "vin_id", "left")
+        out = left_join_known(out, option_texts.withColumnRenamed("sheet_id", "vin_id"), "vin_id")
     return out
 
 

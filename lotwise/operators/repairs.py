@@ -15,7 +15,7 @@ from lotwise.functions.dates import date_text, listing_date
 from lotwise.functions.text import clean_text, first_match, norm_vin, strip_ws
 from lotwise.functions.titles import listing_title_parts
 from lotwise.functions.vehicle import generation_from_text
-from lotwise.operators.joins import broadcast_if_small
+from lotwise.operators.joins import broadcast_if_small, left_join_known
 
 # Title words that mark an advert as "wanted" rather than a sale, in reporting order.
 WANTED_WORDS = ["wtb", "looking", "want to buy", "searching", "wanted"]
@@ -176,8 +176,7 @@ def keyword_audit(listings: DataFrame, sheets: DataFrame, term: str = "718") ->
     sheet_hit = sheets.where(has("model_detail")).select(F.col("sheet_id").alias("vin_id"), F.lit(True).alias("_s"))
     listing_hit = has("listing_title") | has("listing_model_detail") | has("listing_description")
     return (
-        listings.select("listing_id", "vin_id", listing_hit.alias("_l"))
-        .join(sheet_hit, "vin_id", "left")
+        left_join_known(listings.select("listing_id", "vin_id", listing_hit.alias("_l")), sheet_hit, "vin_id")
         .select("listing_id", F.when(F.col("_l"), F.lit("listing")).when(F.col("_s"), F.lit("sheet"))
                 .alias("matched_on"))
         .where(F.col("matched_on").isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import norm_vin
+from lotwise.operators.joins import left_join_known
 
 # Labels of the sheet export that are header fields or filler, not factory options.
 HEADER_LABELS = [
@@ -44,9 +45,9 @@ def sheet_by_vin(sheets: DataFrame) -> DataFrame:
 
 def build_sheet_enrich(listings: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each listing with the id, MSRP, factory year and factory model of the sheet for its VIN."""
-    # Blank VINs match nothing; a NULL key keeps them out of the join without a hot '' key.
+    # Blank VINs match nothing, so they count as having no key.
     keyed = listings.withColumn("_vin", F.when(norm_vin("vin_code") != "", norm_vin("vin_code")))
-    return keyed.join(sheet_by_vin(sheets), "_vin", "left").select(
+    return left_join_known(keyed, sheet_by_vin(sheets), "_vin").select(
         "listing_id", "sheet_id", "msrp", "model_year", "model_detail")
 
 
