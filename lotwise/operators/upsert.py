@@ -17,8 +17,9 @@ from lotwise.functions.profile import body_type, price_to_msrp, profile_flag_col
 from lotwise.functions.text import blank, norm_vin
 from lotwise.functions.vehicle import vin_generation
 from lotwise.operators.identity import first_order, listing_age, text_key, vehicle_key
+from lotwise.operators.joins import left_join_known
 from lotwise.operators.keys import assign_public_ids, next_ids
-from lotwise.operators.profiles import profile_inputs, with_sheet_and_options
+from lotwise.operators.profiles import TITLE_SITE_ID, profile_inputs, with_sheet_and_options
 from lotwise.operators.sheets import SHEET_FIRST_YEAR, sheet_by_vin
 from lotwise.sources.tables import SCHEMAS
 
@@ -182,16 +183,19 @@ def listing_upsert(stored: DataFrame, observations: DataFrame, sheets: DataFrame
 def profile_values(listings: DataFrame, sheets: DataFrame, options: DataFrame,
                    option_texts: DataFrame | None = None) -> DataFrame:
     """Profile columns computed from each listing and its sheet: generation, body type, gearbox, colour, flags
-    and price as a percent of MSRP, keyed by ``listing_id``."""
+    and price as a percent of MSRP, keyed by ``listing_id``.
+
+    Without a VIN the generation follows from the model, and at the site with real titles from model and trim."""
+    model = F.when(F.col("site_id") == TITLE_SITE_ID, F.col("listing_model_detail")).otherwise(F.col("listing_model"))
     enriched = with_sheet_and_options(listings, sheets, options, option_texts).withColumn(
-        "generation", vin_generation("vin_code", "listing_year", "listing_model_detail"))
+        "generation", vin_generation("vin_code", "listing_year", model))
     flags = profile_flag_columns(profile_inputs())
     return enriched.select(
         "listing_id",
         F.col("generation").alias("model_number"),
         body_type("sheet_detail", "listing_model_detail").alias("body_type"),
         flags["auto_trans"].alias("auto_trans"),
-        F.coalesce(F.col("listing_exterior_color"), F.lit("")).alias("color"),
+        F.lower(F.coalesce("listing_exterior_color", F.lit(""))).alias("color"),
         *[flags[k].alias(k) for k in ("longhood", "widebody", "pts", "pccb", "air_cooled", "lwb_seats")],
         price_to_msrp("price", "sheet_msrp").alias("gap_to_msrp"),
     )
@@ -202,8 +206,9 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
 
     A VIN-less or pre-``min_vin_year`` listing whose title and description equal those of a stored listing that
     has a profile reuses the earliest such profile. Other profile-less listings are grouped by vehicle (VIN, or
-    URL when VIN-less) and each group gets one new profile id after the largest stored one. Returns the listing
-    table with ``pcf_id`` filled and a ``_new_profile`` flag.
+    URL when VIN-less) and each group gets one new profile id after the largest stored one; a repost among them joins
+    the group of the earliest listing with its text. Returns the listing table with ``pcf_id`` filled and a
+    ``_new_profile`` flag.
     """
     with_text = ~blank("listing_description")
     donors = (listings.where(F.col("pcf_id").isNotNull() & with_text)
@@ -220,6 +225,11 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
                .join(donors, "_tk", "left").withColumn("pcf_id", F.col("_reuse")).drop("_tk", "_reuse"))
     linked = reposts.unionByName(open_rows.where(~repostable))
     fresh = linked.where(F.col("pcf_id").isNull()).withColumn("_vkey", vehicle_key())
+    leads = (fresh.where(with_text).groupBy(text_key("listing_title", "listing_description").alias("_tk"))
+             .agg(F.min_by("_vkey", first_order()).alias("_lead")))
+    again = (fresh.where(repostable).withColumn("_tk", text_key("listing_title", "listing_description"))
+             .join(leads, "_tk", "left").withColumn("_vkey", F.coalesce("_lead", "_vkey")).drop("_tk", "_lead"))
+    fresh = fresh.where(~repostable).unionByName(again)
     groups = fresh.groupBy("_vkey").agg(F.min("listing_id").alias("_first_id"))
     numbered = next_ids(groups, profiles, "profile_id", ["_first_id"], "_new_pcf").select("_vkey", "_new_pcf")
     created = (fresh.join(numbered, "_vkey").withColumn("pcf_id", F.col("_new_pcf"))
@@ -228,6 +238,18 @@ def assign_profiles(listings: DataFrame, profiles: DataFrame, min_vin_year: int
     return settled.unionByName(reused).unionByName(created)
 
 
+def with_current_sheet(listings: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Listings with ``vin_id`` set to the sheet now stored for their VIN, which may be newer than the listing.
+
+    Listings of new profiles (``_new_profile``) keep the sheet that they were stored with.
+    """
+    keyed = listings.withColumn("_vin", F.when(~F.col("_new_profile") & (norm_vin("vin_code") != ""), norm_vin("vin_code")))
+    current = sheet_by_vin(sheets).select("_vin", F.col("sheet_id").alias("_sheet_id"))
+    return (left_join_known(keyed, current, "_vin")
+            .withColumn("vin_id", F.when(F.col("_new_profile"), F.col("vin_id")).otherwise(F.col("_sheet_id")))
+            .drop("_vin", "_sheet_id"))
+
+
 def recompute_profiles(assigned: DataFrame, profiles: DataFrame, sheets: DataFrame, options: DataFrame,
                        as_of: dt.date, touched: DataFrame | None = None,
                        option_texts: DataFrame | None = None) -> DataFrame:
@@ -253,7 +275,7 @@ def recompute_profiles(assigned: DataFrame, profiles: DataFrame, sheets: DataFra
               .select(F.col("pcf_id").alias("profile_id"), F.col("_l.listing_id").alias("listing_id"),
                       F.col("_l._new_profile").alias("_new")))
     listings = assigned.drop("_new_profile")
-    chosen = listings.join(latest.select("listing_id"), "listing_id", "left_semi")
+    chosen = with_current_sheet(assigned.join(latest.select("listing_id"), "listing_id", "left_semi"), sheets)
     values = profile_values(chosen, sheets, options, option_texts)
     # The age of a vehicle depends on all its stored listings, not only the latest one.
     vehicles = listings.withColumn("_vkey", vehicle_key())

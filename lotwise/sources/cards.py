@@ -131,8 +131,8 @@ def cards_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
         (F.col("p") + 1).cast("int").alias("pos"),
         field(row, link, 1).alias("url"),
         element_text(field(row, link, 2)).alias("title"),
-        F.try_to_timestamp(field(row, r'<time\b[^>]*\bdatetime="([^"]*)"'), F.lit("yyyy-MM-dd HH:mm"))
-        .cast("timestamp_ntz").alias("posted_at"),
+        # Read without a time zone: an hour that the session's zone skips is a valid time of the site.
+        field(row, r'<time\b[^>]*\bdatetime="(\d{4}-\d\d-\d\d \d\d:\d\d)"').try_cast("timestamp_ntz").alias("posted_at"),
         dollar_price(F.coalesce(element_text(field(row, element_inner("span", "result-price"))), F.lit("")))
         .alias("price"),
         F.coalesce(strip_ws(F.translate(element_text(field(row, element_inner("span", "result-hood"))), "()", "")),
