@@ -10,15 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotwise.llm.words import mixed
 
 BITS_PER_ENTRY = 16
 PROBES = 8
-SEGMENTS = 64
 
 
 def _bits(keys: np.ndarray, level: int, probe: int) -> np.ndarray:
@@ -38,37 +34,24 @@ def build_segment(keys: np.ndarray, levels: np.ndarray) -> bytes:
 
 @dataclass
 class FrequencyFilter:
-    """Segments of the filter one after another; a key's segment follows from its hash."""
-
     data: np.ndarray
-    start: np.ndarray  # in bits, with the total at the end
+
+    @classmethod
+    def of(cls, keys: np.ndarray, levels: np.ndarray) -> FrequencyFilter:
+        """The filter of distinct keys with levels from 1."""
+        return cls(np.frombuffer(build_segment(keys, levels), dtype=np.uint8))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it is absent."""
         keys = keys.astype(np.uint64)
-        segment = (keys % np.uint64(SEGMENTS)).astype(np.int64)
-        start, size = self.start[segment].astype(np.uint64), np.diff(self.start)[segment].astype(np.uint64)
+        size = np.uint64(8 * len(self.data))
         found = np.zeros(len(keys), dtype=np.int64)
         left = np.arange(len(keys))
         level = 0
         while len(left):
             level += 1
             for probe in range(PROBES):
-                at = start[left] + _bits(keys[left], level, probe) % size[left]
+                at = _bits(keys[left], level, probe) % size
                 left = left[(self.data[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1]
             found[left] = level
         return found
-
-
-def frequency_filter(entries: DataFrame) -> FrequencyFilter:
-    """The filter of ``entries`` (``key`` bigint, distinct; ``level`` int, from 1). Segments are built in parallel."""
-    def build(table: pa.Table) -> pa.Table:
-        keys = table.column("key").to_numpy().view(np.uint64)
-        return pa.table({"segment": pa.array([int(keys[0] % np.uint64(SEGMENTS))], pa.int32()),
-                         "bits": pa.array([build_segment(keys, table.column("level").to_numpy())], pa.binary())})
-
-    segment = F.col("key").bitwiseAND(F.lit(SEGMENTS - 1))
-    rows = entries.groupBy(segment.alias("segment")).applyInArrow(build, "segment int, bits binary").collect()
-    parts = {r["segment"]: bytes(r["bits"]) for r in rows}
-    parts = [parts.get(k, bytes(8)) for k in range(SEGMENTS)]
-    return FrequencyFilter(np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum([0, *(8 * len(p) for p in parts)]))

@@ -1,8 +1,7 @@
-"""A bigram language model in a log-frequency Bloom filter, small enough to send to every worker.
+"""A bigram language model in a log-frequency Bloom filter, cut into segments whose number grows with the training texts.
 
-Counts are taken over all training texts. The filter keeps the words and word pairs that make up at least one in
-``MOST_KEYS`` of the training tokens; there can be no more than ``MOST_KEYS`` of either, which bounds the broadcast at
-any corpus size. Rarer words share what probability they have together.
+Every word and every word pair of the training texts counts, however rare. No task holds the whole model: texts are cut
+into slices, each slice sends its words and pairs to the tasks that hold their segments, and gets their counts back.
 """
 
 from __future__ import annotations
@@ -12,24 +11,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.frequency_filter import FrequencyFilter, frequency_filter
+from lotwise.llm.frequency_filter import FrequencyFilter
 from lotwise.llm.packing import packed, unpacked
 from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, mixed, text_slices, word_hashes
 
-MOST_KEYS = 1 << 22
-COMMON_WORDS = 1 << 20  # words of a larger share than one in so many have their exact counts broadcast
-BUCKET_BYTES = 12 << 20
+SEGMENT_TOKENS = 2_000_000  # of all texts, for each segment
 SLICE_BYTES = 4 << 20  # of text counted at once; more of it repeats more words
 LEVEL_STEP = 1.5
 DISCOUNT = 0.75
-WEIGHT_STEP = 0.25  # of the natural logarithm, for the weight that a context leaves to single words
+LEAST_WEIGHT = 0.02  # that a context leaves to single words
 END = mixed(np.array([0xE0D], dtype=np.uint64))
-_CONTEXT = np.uint64(0xC0471E47)
+_HALF = np.uint64(0xFFFFFFFF)
+_PARCEL = "part bigint, slice bigint, keys binary, counts binary, weights binary"
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,156 +39,160 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return doc[order], np.concatenate([word_hashes(data, words), np.repeat(END, len(offsets) - 1)])[order]
 
 
-def _before(doc: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """The token before each one; the end token stands before a text's first."""
-    before = np.concatenate([END, token[:-1]])
-    before[np.diff(doc, prepend=-1) != 0] = END[0]
-    return before
-
-
 def _pairs(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     """A pair as the low halves of both hashes, which name the context again when pairs are counted."""
-    return before << np.uint64(32) | token & np.uint64(0xFFFFFFFF)
+    return before << np.uint64(32) | token & _HALF
 
 
-def _level(count: np.ndarray, least: int) -> np.ndarray:
-    return (1 + np.floor(np.log(count / least) / np.log(LEVEL_STEP) + 1e-9)).astype(np.int64)
+def _level(count: np.ndarray) -> np.ndarray:
+    return (1 + np.floor(np.log(count) / np.log(LEVEL_STEP) + 1e-9)).astype(np.int64)
 
 
-def _count_at(level: np.ndarray, least: int) -> np.ndarray:
+def _count_at(level: np.ndarray) -> np.ndarray:
     """The middle of a level's counts. 0 stays 0; a level of one whole number is exact."""
-    low = np.ceil(least * LEVEL_STEP ** (level - 1.0) - 1e-6)
-    high = np.maximum(np.ceil(least * LEVEL_STEP ** (level * 1.0) - 1e-6) - 1, low)
+    low = np.ceil(LEVEL_STEP ** (level - 1.0) - 1e-6)
+    high = np.maximum(np.ceil(LEVEL_STEP ** (level * 1.0) - 1e-6) - 1, low)
     return np.where(level > 0, (low + high) / 2, 0.0)
 
 
-def _buckets(texts: DataFrame) -> int:
-    return int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES) + 1
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers below 2**32 as all their lowest bytes, then all the next ones, which compresses well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``count`` of every token of all texts, the end of each text included."""
-    buckets = np.uint64(_buckets(texts))
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, most=SLICE_BYTES):
-            token, times = np.unique(_tokens(data, offsets)[1], return_counts=True)
-            yield packed(token % buckets, {"words": token, "times": times.astype(np.uint32)})
 
-    def add(table: pa.Table) -> pa.Table:
-        word, which = np.unique(unpacked(table, "words", np.uint64), return_inverse=True)
-        total = np.bincount(which, weights=unpacked(table, "times", np.uint32)).astype(np.int64)
-        return pa.table({"word": pa.array(word.view(np.int64)), "count": pa.array(total)})
+@dataclass
+class Slice:
+    """The tokens of some texts, as places in the sorted list of their distinct hashes."""
+
+    number: int
+    trained: np.ndarray  # of each text: whether the model learns from it
+    sizes: np.ndarray  # of each text, in tokens
+    words: np.ndarray
+    token: np.ndarray
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a token and the one before it, as places in ``words``, and each token's pair.
+
+        The end token stands before a text's first.
+        """
+        end = np.searchsorted(self.words, END)
+        before = np.concatenate([end, self.token[:-1]])
+        before[np.cumsum(self.sizes) - self.sizes] = end[0]
+        pair, of_token = np.unique(before * len(self.words) + self.token, return_inverse=True)
+        return pair // len(self.words), pair % len(self.words), of_token
+
+
+def _slices(documents: DataFrame, held_out: str) -> DataFrame:
+    """One row for each slice of texts: what :class:`Slice` holds, and the documents' ids and ``held_out``."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for batch, data, offsets in text_slices(batches, most=SLICE_BYTES):
+            doc, token = _tokens(data, offsets)
+            words, which = np.unique(token, return_inverse=True)
+            ends = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.record_batch([
+                pa.array([number]), pa.array([len(token)]), *(pa.ListArray.from_arrays(ends, batch.column(c)) for c in ("doc_id", held_out)),
+                *(pa.array([x], pa.binary()) for x in (_planes(np.bincount(doc, minlength=batch.num_rows)), words.tobytes(), _planes(which)))],
+                names=["slice", "tokens", "doc_id", "held_out", "sizes", "words", "token"])
+            number += 1
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text", held_out).transform(
+        map_batches, cut, f"slice bigint, tokens bigint, doc_id array<{kind}>, held_out array<boolean>, sizes binary, words binary, token binary")
 
-    return (texts.select("text").transform(map_batches, deal, "part bigint, words binary, times binary")
-            .groupBy("part").applyInArrow(add, "word bigint, count bigint"))
 
+def _read_slices(rows: pa.RecordBatch | pa.Table) -> Iterator[Slice]:
+    for k, number in enumerate(rows.column("slice").to_pylist()):
+        sizes, words, token = (rows.column(c)[k].as_py() for c in ("sizes", "words", "token"))
+        trained = pc.fill_null(pc.invert(rows.column("held_out")[k].values), False).to_numpy(zero_copy_only=False)
+        yield Slice(number, trained, _from_planes(sizes), np.frombuffer(words, dtype=np.uint64), _from_planes(token))
 
-@dataclass
-class WordModel:
-    """Probabilities of single words, from the levels of common ones and the mass that the rest share."""
 
-    filter: FrequencyFilter
-    least: int
-    total: float
-    rare: float  # the probability of any one rare or unseen word
-    common_mass: float
+def _word_part(words: np.ndarray, segments: int) -> np.ndarray:
+    return mixed(words & _HALF) % np.uint64(segments)
 
-    def counts(self, words: np.ndarray) -> np.ndarray:
-        return _count_at(self.filter.levels(words), self.least)
 
-    def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        return np.where(counts > 0, self.common_mass * counts / self.total, self.rare)
+def _pair_part(pairs: np.ndarray, segments: int) -> np.ndarray:
+    return mixed(pairs) % np.uint64(segments)
 
 
-@dataclass
-class PairModel:
-    words: WordModel
-    pairs: FrequencyFilter
-    weights: FrequencyFilter
-
-    def log10(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """The log probability of each token after the one before it."""
-        word, of_word = np.unique(np.concatenate([before, token]), return_inverse=True)
-        count = self.words.counts(word)
-        single = self.words.probabilities(count)
-        left = np.exp(-WEIGHT_STEP * self.weights.levels(_halves(word)))
-        a, b = of_word[:len(before)], of_word[len(before):]
-        pair, first, of_pair = np.unique(a * len(word) + b, return_index=True, return_inverse=True)
-        a, b = a[first], b[first]
-        joint = np.zeros(len(pair))
-        listed = np.flatnonzero((count[a] > 0) & (count[b] > 0))
-        level = self.pairs.levels(mixed(_pairs(word[a[listed]], word[b[listed]])))
-        joint[listed] = np.minimum(_count_at(level, self.words.least), np.minimum(count[a[listed]], count[b[listed]]))
-        own = np.maximum(joint - DISCOUNT, 0) / np.maximum(count[a], 1)
-        return np.log10(own + left[a] * single[b])[of_pair]
-
-
-def _halves(words: np.ndarray) -> np.ndarray:
-    return mixed((words & np.uint64(0xFFFFFFFF)) + _CONTEXT)
-
-
-def _word_model(counts: DataFrame, tokens: int) -> WordModel:
-    least = max(1, -(-tokens // MOST_KEYS))
-    few = {r[0]: r[1] for r in counts.where(F.col("count") <= max(least, 2)).groupBy("count").agg(F.count("*")).collect()}
-    # Good-Turing: words seen r times make up (r + 1) n(r + 1) / N of new text. Chao: how many words are still unseen.
-    mass = sum(r * few.get(r, 0) for r in range(1, least + 1)) / tokens
-    unseen = few.get(1, 0) ** 2 / (2 * max(few.get(2, 0), 1)) + 1
-    rare_kinds = sum(few.get(r, 0) for r in range(1, least))
-    mass = min(max(mass, 1 / tokens), 0.5)
-    common = counts.where(F.col("count") >= least)
-    level = (1 + F.floor(F.log(F.col("count") / least) / float(np.log(LEVEL_STEP)) + 1e-9)).cast("int")
-    levels = {r[0]: r[1] for r in common.groupBy(level).agg(F.count("*")).collect()}
-    total = sum(n * float(_count_at(np.array([k]), least)[0]) for k, n in levels.items())
-    keys = frequency_filter(common.select(F.col("word").alias("key"), level.alias("level")))
-    return WordModel(keys, least, max(total, 1.0), mass / (rare_kinds + unseen), 1 - mass)
-
-
-def _common_pairs(texts: DataFrame, words: WordModel) -> DataFrame:
-    """``pair``, its filter ``key`` and the ``level`` of its count, of all pairs of common words that are common themselves."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-    buckets = np.uint64(_buckets(texts))
+def _parcels(part: np.ndarray, number: int | None, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_PARCEL``: the columns' values dealt out by ``part``."""
+    rows = packed(part, columns)
+    size = rows.num_rows
+    empty = pa.nulls(size, pa.binary())
+    return pa.record_batch([rows.column("part"), pa.array([number] * size, pa.int64()), *(rows.column(c) if c in columns else empty for c in ("keys", "counts", "weights"))],
+                           names=["part", "slice", "keys", "counts", "weights"])
+
+
+def _answers(asked: pa.Table, counts: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
+    """What each row of ``asked`` wanted to know of its keys, in their order."""
+    ends = np.cumsum([0, *(pc.binary_length(asked.column("keys")).to_numpy() // 8)]).tolist()
+    values = [pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()) if x is not None else pa.nulls(len(asked), pa.binary())
+              for x in (counts, weights)]
+    return pa.table([asked.column("part"), asked.column("slice"), pa.nulls(len(asked), pa.binary()), *values], names=["part", "slice", "keys", "counts", "weights"])
 
+
+def _pair_levels(slices: DataFrame, segments: int) -> DataFrame:
+    """For each slice, the levels of its pairs' training counts; and, without a slice, what pairs use of their contexts."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for of in _read_slices(batch):
+                a, b, of_token = of.pairs()
+                times = np.bincount(of_token[np.repeat(of.trained, of.sizes)], minlength=len(a))
+                pair = _pairs(of.words[a], of.words[b])
+                yield _parcels(_pair_part(pair, segments), of.number, keys=pair, counts=times.astype(np.uint32))
+
+    def count(table: pa.Table) -> pa.Table:
+        asked = unpacked(table, "keys", np.uint64)
+        pair, which = np.unique(asked, return_inverse=True)
+        times = np.bincount(which, weights=unpacked(table, "counts", np.uint32))
+        pair, level = pair[times > 0], _level(times[times > 0])
+        segment = FrequencyFilter.of(mixed(pair), level)
+        context, place = np.unique(pair >> np.uint64(32), return_inverse=True)
+        used = np.bincount(place, weights=np.maximum(_count_at(level) - DISCOUNT, 0), minlength=len(context))
+        distinct, which = np.unique(asked, return_inverse=True)
+        levels = segment.levels(mixed(distinct)).astype(np.uint8)[which]
+        return pa.concat_tables([_answers(table, levels), pa.Table.from_batches([_parcels(_word_part(context, segments), None, keys=context, weights=used)])])
+
+    return slices.transform(map_batches, deal, _PARCEL).groupBy("part").applyInArrow(count, _PARCEL)
+
+
+def _word_counts(slices: DataFrame, contexts: DataFrame, segments: int) -> DataFrame:
+    """For each slice, its words' training counts and what they leave to single words as contexts.
+
+    A row without a slice has a segment's totals as ``counts``: tokens, words, words seen once and words seen twice.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in text_slices(batches, most=SLICE_BYTES):
-            doc, token = _tokens(data, offsets)
-            word, which = np.unique(token, return_inverse=True)
-            common = shared.value.filter.levels(word)[which] > 0
-            before = _before(doc, token)
-            common &= np.concatenate([[True], common[:-1]]) | (before == END[0])
-            pair, times = np.unique(_pairs(before[common], token[common]), return_counts=True)
-            yield packed(mixed(pair) % buckets, {"pairs": pair, "times": times.astype(np.uint32)})
-
-    def keep(table: pa.Table) -> pa.Table:
-        pair, which = np.unique(unpacked(table, "pairs", np.uint64), return_inverse=True)
-        count = np.bincount(which, weights=unpacked(table, "times", np.uint32))
-        pair, count = pair[count >= least], count[count >= least]
-        return pa.table({"pair": pa.array(pair.view(np.int64)), "key": pa.array(mixed(pair).view(np.int64)), "level": pa.array(_level(count, least).astype(np.int32))})
-
-    least = words.least
-    return (texts.select("text").transform(map_batches, deal, "part bigint, pairs binary, times binary")
-            .groupBy("part").applyInArrow(keep, "pair bigint, key bigint, level int"))
-
-
-def _context_weights(kept: DataFrame, counts: DataFrame, least: int) -> FrequencyFilter:
-    """What each context leaves to single words, as a level: the part of its count that its listed pairs don't use."""
-    top = int(kept.agg(F.max("level")).first()[0] or 0)
-    used = F.element_at(F.array(*(F.lit(float(max(_count_at(np.array([k]), least)[0] - DISCOUNT, 0))) for k in range(1, max(top, 1) + 1))), F.col("level"))
-    low = F.col("word").bitwiseAND(F.lit(0xFFFFFFFF))
-    level = (1 + F.floor(F.log(F.col("count") / least) / float(np.log(LEVEL_STEP)) + 1e-9)).cast("int")
-    most = int(counts.agg(F.max("count")).first()[0] or least)
-    middles = F.array(*(F.lit(float(_count_at(np.array([k]), least)[0])) for k in range(1, int(_level(np.array([most]), least)[0]) + 1)))
-    contexts = counts.where(F.col("count") >= least).groupBy(low.alias("context")).agg(F.max(F.element_at(middles, level)).alias("count"))
-    sums = kept.groupBy(F.shiftrightunsigned("pair", 32).alias("context")).agg(F.sum(used).alias("used"))
-    left = F.greatest(1 - F.col("used") / F.col("count"), F.lit(0.02))
-    rows = sums.join(contexts, "context").select("context", F.ceil(-F.log(left) / WEIGHT_STEP - 1e-9).cast("int").alias("level")).where("level > 0")
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key = _halves(batch.column("context").to_numpy().view(np.uint64))
-            yield pa.record_batch([pa.array(key.view(np.int64)), batch.column("level")], names=["key", "level"])
+            for of in _read_slices(batch):
+                times = np.bincount(of.token[np.repeat(of.trained, of.sizes)], minlength=len(of.words))
+                yield _parcels(_word_part(of.words, segments), of.number, keys=of.words, counts=times.astype(np.uint32))
+
+    def count(table: pa.Table) -> pa.Table:
+        asks = pc.is_valid(table.column("slice"))
+        asked, pairs = table.filter(asks), table.filter(pc.invert(asks))
+        word, which = np.unique(unpacked(asked, "keys", np.uint64), return_inverse=True)
+        times = np.bincount(which, weights=unpacked(asked, "counts", np.uint32), minlength=len(word))
+        half, of_word = np.unique(word & _HALF, return_inverse=True)
+        used = np.bincount(np.searchsorted(half, unpacked(pairs, "keys", np.uint64)), weights=unpacked(pairs, "weights", np.float64), minlength=len(half))
+        left = np.clip(1 - used / np.maximum(np.bincount(of_word, weights=times, minlength=len(half)), 1), LEAST_WEIGHT, 1)[of_word]
+        totals = np.array([times.sum(), (times > 0).sum(), (times == 1).sum(), (times == 2).sum()]).astype(np.int64)
+        return pa.concat_tables([_answers(asked, times[which], left[which]), pa.Table.from_batches([_parcels(np.repeat(table.column("part")[0].as_py(), 4), None, counts=totals)])])
 
-    return frequency_filter(rows.transform(map_batches, keyed, "key bigint, level int"))
+    return slices.transform(map_batches, deal, _PARCEL).unionByName(contexts).groupBy("part").applyInArrow(count, _PARCEL)
+
+
+def _in_order(answers: pa.Table, column: str, kind: type, part: np.ndarray) -> np.ndarray:
+    """A slice's answers in the order of the keys that it dealt out by ``part``."""
+    values = unpacked(answers.sort_by("part"), column, kind)
+    result = np.empty_like(values)
+    result[np.argsort(part, kind="stable")] = values
+    return result
 
 
 def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
@@ -200,46 +203,36 @@ def score_texts(documents: DataFrame, held_out: str = "held_out") -> DataFrame:
     the end, ``n_known`` those seen in training, ``train_tokens`` all training tokens. Every row is scored, repeated
     ones too. Without training texts every token is unknown.
     """
-    spark = documents.sparkSession
-    texts = documents.where(~F.col(held_out)).select("text")
-    counts = stored(word_counts(texts))
-    tokens, kinds = (int(x or 0) for x in counts.agg(F.sum("count"), F.count("*")).first())
-    words = _word_model(counts, max(tokens, 1))
-    pairs = stored(_common_pairs(texts, words))
-    model = PairModel(words, frequency_filter(pairs.select("key", "level")), _context_weights(pairs, counts, words.least))
-    share = max(1, -(-tokens // COMMON_WORDS))
-    common = counts.where(F.col("count") >= share).toArrow()  # at most COMMON_WORDS rows
-    order = np.argsort(common.column("word").to_numpy().view(np.uint64))
-    exact = tuple(common.column(c).to_numpy()[order] for c in ("word", "count"))
-    sent = spark.sparkContext.broadcast((model, exact))
+    slices = stored(_slices(documents, held_out))
+    segments = int(slices.agg(F.sum("tokens")).first()[0] or 0) // SEGMENT_TOKENS + 1
+    pairs = stored(_pair_levels(slices.drop("doc_id"), segments))
+    words = stored(_word_counts(slices.drop("doc_id"), pairs.where("slice IS NULL"), segments))
+    totals = words.where("slice IS NULL").select("counts").toArrow()  # one short row a segment
+    tokens, kinds, once, twice = (int(x) for x in unpacked(totals, "counts", np.int64).reshape(-1, 4).sum(axis=0))
+    # Good-Turing: words seen once make up as much of the training texts as unseen ones of new text. Chao: how many are unseen.
+    new = min(max(once, 1) / max(tokens, 1), 0.5)
+    unseen = new / (once**2 / (2 * max(twice, 1)) + 1)
     scale = tokens + 0.1 * (kinds + 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (word, count) = sent.value
-        word = word.view(np.uint64)
-        row = TaskContext.get().partitionId() << 33
-        for batch, data, offsets in text_slices(batches, most=SLICE_BYTES):
-            size = batch.num_rows
-            doc, token = _tokens(data, offsets)
-            log = model.log10(_before(doc, token), token)
-            place = np.minimum(np.searchsorted(word, token), max(len(word) - 1, 0))
-            found = word[place] == token if len(word) else np.zeros(len(token), dtype=bool)
-            base = np.log10(count[place[found]] + 0.1) if found.any() else np.zeros(0)
-            rest = np.bincount(doc[~found], minlength=size)
-            ends = pa.array(np.concatenate([[0], np.cumsum(rest)]), pa.int32())
-            yield pa.record_batch([
-                pa.array(np.arange(row, row + size)), batch.column("doc_id"), batch.column(held_out), pa.array(np.bincount(doc, minlength=size)),
-                pa.array(np.bincount(doc[found], minlength=size)), pa.array(np.bincount(doc[found], weights=base, minlength=size), pa.float64()),
-                pa.array(np.bincount(doc, weights=log, minlength=size)), pa.ListArray.from_arrays(ends, pa.array(token[~found].view(np.int64)))],
-                names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "score", "rest"])
-            row += size
-
-    rows = stored(documents.select("doc_id", "text", held_out).transform(map_batches, 
-        score, f"row bigint, doc_id {documents.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens bigint, known bigint, "
-               "base double, score double, rest array<bigint>"))
-    rare = (rows.select("row", F.explode("rest").alias("word")).join(counts.where(F.col("count") < share), "word").groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 0.1) - float(np.log10(0.1))).alias("rare_base")))
-    known = F.col("known") + F.coalesce("rare_known", F.lit(0))
-    base = F.col("base") + F.size("rest") * float(np.log10(0.1)) + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(scale))
-    return rows.join(rare, "row", "left").select("doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(tokens).cast("bigint").alias("train_tokens"),
-                                                 base.alias("base_score"), "score")
+    def score(table: pa.Table) -> pa.Table:
+        has = pc.is_valid(table.column("words"))
+        row, answers = table.filter(has), table.filter(pc.invert(has))
+        of = next(_read_slices(row))
+        of_pairs = pc.is_null(answers.column("weights"))
+        a, b, of_token = of.pairs()
+        level = _in_order(answers.filter(of_pairs), "counts", np.uint8, _pair_part(_pairs(of.words[a], of.words[b]), segments))
+        answers, part = answers.filter(pc.invert(of_pairs)), _word_part(of.words, segments)
+        count, left = (_in_order(answers, c, np.float64, part) for c in ("counts", "weights"))
+        single = np.where(count > 0, (1 - new) * count / max(tokens, 1), unseen)
+        joint = np.minimum(_count_at(level.astype(np.int64)), np.minimum(count[a], count[b]))
+        log = np.log10(np.maximum(joint - DISCOUNT, 0) / np.maximum(count[a], 1) + left[a] * single[b])
+        doc = np.repeat(np.arange(len(of.sizes)), of.sizes)
+        sums = [np.bincount(doc, weights=x, minlength=len(of.sizes)) for x in (count[of.token] > 0, np.log10((count + 0.1) / scale)[of.token], log[of_token])]
+        return pa.table([row.column("doc_id")[0].values, row.column("held_out")[0].values, pa.array(of.sizes), pa.array(sums[0].astype(np.int64)),
+                         pa.array(np.full(len(of.sizes), tokens)), pa.array(sums[1]), pa.array(sums[2])], names=names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    answers = pairs.unionByName(words).where("slice IS NOT NULL").drop("keys")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return (slices.drop("tokens").unionByName(answers, allowMissingColumns=True).groupBy("slice")
+            .applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"))

@@ -125,6 +125,13 @@ def test_language_model(spark, texts):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_rare_pairs_count_among_many_tokens(spark):
+    many = spark.range(45).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 100_000).alias("text"), F.lit(False).alias("held_out"))
+    few = spark.createDataFrame([(100, "b c", False), (101, "d e", False), (102, "b c", True), (103, "b e", True)], "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in score_texts(many.union(few)).where("doc_id >= 100").collect()}
+    assert found[102] == found[100] > found[103] + 3
+
+
 def test_language_model_without_training_texts(spark):
     row = score_texts(table(spark, ["a b"]).withColumn("held_out", F.lit(True))).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
