@@ -85,7 +85,7 @@ class LanguageModels:
     context_hashes: list[np.ndarray]
     context_logs: list[np.ndarray]
     unseen: float
-    usual: np.ndarray | None = None  # of each language: mean cross-entropy, spread between texts, spread between characters
+    usual: np.ndarray | None = None  # of each language: median cross-entropy, spread between texts, spread between characters, and what 19 of 20 texts stay below
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The natural log probability of each row's last character after the others, under every language."""
@@ -212,7 +212,8 @@ def train(labelled: DataFrame, characters: int = 1_500_000) -> LanguageModels:
             yield pa.record_batch([pa.array(x[keep]) for x in (own, mean[at, own], spread[at, own])], names=["language", "mean", "spread"])
 
     limits = (sample.where("calibrates").transform(map_batches, usual, "language int, mean double, spread double").groupBy("language")
-              .agg(F.avg("mean"), F.stddev_pop("mean"), F.avg("spread"), F.max("mean")).collect())
+              .agg(F.median("mean"), (F.percentile("mean", 0.84) - F.percentile("mean", 0.16)) / 2, F.median("spread"), F.percentile("mean", 0.95))
+              .collect())  # ranks, so that a few texts labelled wrongly or partly in another language don't lift the limit
     model.usual = np.tile([-model.unseen, 0.0, 0.0, 0.0], (len(languages), 1))  # for a language without calibration texts
     for language, *values in limits:
         model.usual[language] = values
@@ -225,8 +226,7 @@ def identify(documents: DataFrame, model: LanguageModels) -> DataFrame:
     ``lang_pred`` is the language with the lowest cross-entropy per character of the whole ``text`` (ties: the first
     by name), or ``und`` with score 0 if the text is null or has no letter. ``score`` is its probability among the
     learned languages. ``accepted`` is false for ``und`` and for text that fits even its best language far worse than
-    that language's own texts do, and is nearer to characters at random; short texts may deviate more. Repeated rows
-    are each kept.
+    that language's own texts do; short texts may deviate more. Repeated rows are each kept.
     """
     added = ["lang_pred", "score", "cross_entropy", "accepted"]
     kept = [c for c in documents.columns if c not in added]
@@ -240,9 +240,8 @@ def identify(documents: DataFrame, model: LanguageModels) -> DataFrame:
             best = mean.argmin(axis=1)
             low = mean[np.arange(len(best)), best]
             score = np.where(letters, 1 / np.exp(-(mean - low[:, None]) * size[:, None]).sum(axis=1), 0.0)
-            center, between, within, highest = model.usual[best].T
-            limit = np.maximum.reduce([center + SPREADS * (between + within / np.sqrt(np.maximum(size, 1))), highest * 1.1,
-                                       (center - model.unseen) / 2])
+            center, between, within, high = model.usual[best].T
+            limit = np.maximum(center + SPREADS * (between + within / np.sqrt(np.maximum(size, 1))), high * 1.1)
             yield pa.record_batch(
                 [*(batch.column(c) for c in kept), pa.array(np.where(letters, names[best], UNKNOWN), pa.string()), pa.array(score),
                  pa.array(np.where(letters, low, np.nan), from_pandas=True), pa.array(letters & (low <= limit))], names=[*kept, *added])

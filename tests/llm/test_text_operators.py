@@ -125,6 +125,15 @@ def test_language_model(spark, texts):
     assert sum(r.score for r in found.values()) > sum(r.base_score for r in found.values())
 
 
+def test_an_unlearned_language_of_the_same_letters_is_rejected(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("n_chars >= 200").select("doc_id", "text", "lang")
+    model = languages.train(docs.where("lang <> 'en'"))
+    short = docs.where("lang <> 'en'").select("doc_id", F.substring("text", 1, 40).alias("text"), F.lit("short").alias("lang"))
+    found = languages.identify(docs.union(short), model).groupBy("lang").agg(F.avg(F.col("accepted").cast("int")))
+    accepted = dict(map(tuple, found.collect()))
+    assert accepted.pop("en") < 0.1 and min(accepted.values()) > 0.95
+
+
 def test_rare_pairs_count_among_many_tokens(spark):
     many = spark.range(45).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 100_000).alias("text"), F.lit(False).alias("held_out"))
     few = spark.createDataFrame([(100, "b c", False), (101, "d e", False), (102, "b c", True), (103, "b e", True)], "doc_id long, text string, held_out boolean")
