@@ -8,18 +8,23 @@ and hands each micro-batch to :func:`apply_micro_batch`, which
    started, because a source's runs follow each other, or when the caller flushes at the end of the capture;
 3. applies the closed runs in time order with the batch refresh plan (extract, match, upsert, reuse profiles,
    sweep complete runs, expire old forum listings), writing new snapshots;
-4. commits by appending one row to the manifest table: the snapshot folders of the new state and the runs it
-   includes. Appends are job-committed, so a crash before the commit leaves the previous state current.
+4. commits by appending one row to the manifest table: the snapshot folders of the new state, the runs it
+   includes and how many pages of each. Appends are job-committed, so a crash before the commit leaves the previous
+   state current.
 
 On restart the streaming checkpoint skips files already read and the manifest says which runs are in the current
 state, so no run is applied twice even when a micro-batch is replayed.
+
+Pages may land late, after their run or a later run of its source was applied. Then the newest committed state from
+before that is taken up again and all runs since are applied to it in time order, late pages included, so older pages
+never overwrite newer values.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.plans import refresh as refresh_plan
@@ -27,7 +32,7 @@ from lotwise.plans.observations import SOURCES
 from lotwise.sources.tables import SCHEMAS
 
 MANIFEST_SCHEMA = ("seq BIGINT, committed_at TIMESTAMP_NTZ, listings STRING, profiles STRING, sheets STRING, "
-                   "options STRING, runs ARRAY<BIGINT>")
+                   "options STRING, runs ARRAY<BIGINT>, pages ARRAY<BIGINT>")
 
 
 class StoreManifest:
@@ -38,33 +43,35 @@ class StoreManifest:
         self.root = root.rstrip("/")
         self.path = f"{self.root}/manifest"
 
-    def latest(self):
-        """The newest manifest row, or None before the first commit. The manifest has one small row per commit."""
+    def commits(self) -> list[Row]:
+        """All manifest rows, the newest first. The manifest has one small row per commit."""
         try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path).orderBy(F.desc("seq")).limit(1).collect()
+            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.path).orderBy(F.desc("seq")).collect()
         except Exception as exc:  # no commit yet: the folder does not exist
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
-        return rows[0] if rows else None
 
-    def state(self, initial: refresh_plan.StoreState) -> tuple[refresh_plan.StoreState, set[int], int]:
-        """The current state, the run ids it includes and its sequence number (0 before the first commit)."""
-        row = self.latest()
+    def latest(self) -> Row | None:
+        """The newest manifest row, or None before the first commit."""
+        return next(iter(self.commits()), None)
+
+    def state(self, initial: refresh_plan.StoreState, row: Row | None) -> refresh_plan.StoreState:
+        """The state that a manifest row committed; ``initial`` without a row."""
         if row is None:
-            return initial, set(), 0
+            return initial
         read = self.spark.read
-        state = refresh_plan.StoreState(
+        return refresh_plan.StoreState(
             read.schema(SCHEMAS["listing_snapshot"]).parquet(row["listings"]),
             read.schema(SCHEMAS["profile_snapshot"]).parquet(row["profiles"]),
             read.schema(SCHEMAS["sheet_snapshot"]).parquet(row["sheets"]),
             read.schema(SCHEMAS["sheet_option_snapshot"]).parquet(row["options"]),
         )
-        return state, set(row["runs"] or []), int(row["seq"])
 
-    def commit(self, seq: int, state: refresh_plan.StoreState, runs: set[int]) -> None:
+    def commit(self, seq: int, state: refresh_plan.StoreState, runs: dict[int, int]) -> None:
+        """Make ``state`` the current one; ``runs`` has the number of applied pages of each run in it."""
         paths = [_source_path(df) for df in (state.listings, state.profiles, state.sheets, state.options)]
-        row = [(seq, dt.datetime.now(), *paths, sorted(runs))]
+        row = [(seq, dt.datetime.now(), *paths, sorted(runs), [runs[k] for k in sorted(runs)])]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -76,34 +83,55 @@ def _source_path(df: DataFrame) -> str:
     return first[: first.rindex("/")]
 
 
-def closed_runs(landed: DataFrame, applied: set[int], flush: bool) -> list[int]:
-    """Listing runs of the landed pages that are closed and not yet applied.
+def applied_pages(row: Row | None) -> dict[int, int]:
+    """How many pages of each run a manifest row's state includes; -1 where the row does not say."""
+    if row is None:
+        return {}
+    runs = row["runs"] or []
+    return dict(zip(runs, row["pages"] or [-1] * len(runs)))
+
+
+def closed_runs(landed: DataFrame, applied: dict[int, int], flush: bool) -> list[Row]:
+    """Source, id, start and number of pages of the landed listing runs that are closed, applied ones included.
 
     A run is closed when a later run of its source has started, or when ``flush`` is set (the capture is over).
     Only one row per run reaches the driver.
     """
     runs = (landed.where(F.col("source").isin(SOURCES))
-            .groupBy("source", "run_id").agg(F.min("fetched_at").alias("started")))
+            .groupBy("source", "run_id").agg(F.min("fetched_at").alias("started"), F.count("*").alias("pages")))
     nxt = F.lead("started").over(Window.partitionBy("source").orderBy("started"))
-    marked = runs.withColumn("_next", nxt)
-    if not flush:
-        marked = marked.where(F.col("_next").isNotNull())
-    return sorted(int(r["run_id"]) for r in marked.select("run_id").collect() if int(r["run_id"]) not in applied)
+    rows = runs.withColumn("_next", nxt).collect()
+    return [r for r in rows if flush or r["_next"] is not None or r["run_id"] in applied]
+
+
+def _on_time(run: Row, closed: list[Row], applied: dict[int, int]) -> bool:
+    """Whether neither the run nor a later one of its source is applied."""
+    return not any(r["run_id"] in applied and r["source"] == run["source"] and r["started"] >= run["started"] for r in closed)
 
 
 def apply_pending(spark: SparkSession, landed: DataFrame, initial: refresh_plan.StoreState, lookups: dict,
                   root: str, flush: bool = False) -> int:
-    """Apply every closed, unapplied run of ``landed`` to the current state and commit; returns runs applied."""
+    """Apply every closed run of ``landed`` with pages not yet applied, and commit; returns runs applied.
+
+    Late pages take the store back to the newest state from before their run, at worst to ``initial``.
+    """
     manifest = StoreManifest(spark, root)
-    state, applied, seq = manifest.state(initial)
-    todo = closed_runs(landed, applied, flush)
-    if not todo:
+    commits = manifest.commits()
+    current = applied_pages(commits[0] if commits else None)
+    closed = closed_runs(landed, current, flush)
+    if all(current.get(r["run_id"]) == r["pages"] for r in closed):
         return 0
-    pages = landed.where(F.col("run_id").isin(todo) | ~F.col("source").isin(SOURCES))
+    for base in [*commits, None]:
+        applied = applied_pages(base)
+        todo = [r for r in closed if applied.get(r["run_id"]) != r["pages"]]
+        if all(_on_time(r, closed, applied) for r in todo):
+            break
+    pages = landed.where(F.col("run_id").isin([r["run_id"] for r in todo]) | ~F.col("source").isin(SOURCES))
     state, _ = refresh_plan.listing_store_refresh(
-        spark, pages, state, lookups["site_registry"], lookups["state_codes"], lookups["metro_gazetteer"],
+        spark, pages, manifest.state(initial, base), lookups["site_registry"], lookups["state_codes"], lookups["metro_gazetteer"],
         lookups["search_targets"], root=f"{root}/snapshots")
-    manifest.commit(seq + 1, state, applied | set(todo))
+    seq = commits[0]["seq"] if commits else 0
+    manifest.commit(seq + 1, state, applied | {r["run_id"]: r["pages"] for r in todo})
     return len(todo)
 
 
@@ -121,7 +149,7 @@ def page_stream_ingest(spark: SparkSession, pages_glob: str, initial: refresh_pl
     runs still open (the capture is over) and return the current state.
 
     ``root`` holds the streaming checkpoint, the landed pages, the snapshots and the manifest; it must be a shared
-    folder. Calling this again with the same ``root`` resumes where the last call stopped.
+    folder. Calling this again with the same ``root`` and ``initial`` resumes where the last call stopped.
     """
     stream = (spark.readStream.schema(SCHEMAS["captured_pages"])
               .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -139,5 +167,5 @@ def page_stream_ingest(spark: SparkSession, pages_glob: str, initial: refresh_pl
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    state, _, _ = StoreManifest(spark, root).state(initial)
-    return state
+    manifest = StoreManifest(spark, root)
+    return manifest.state(initial, manifest.latest())
