@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm import languages
 from lotwise.llm.bpe import read_vocabulary, token_digests
+from lotwise.llm.filter_audit import audit_files
 from lotwise.llm.language_model import score_texts
 from lotwise.llm.mixing import mixing_amounts
 from lotwise.llm.near_duplicates import near_duplicate_groups
@@ -59,3 +60,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all sources, half as large again as the documents, takes of each document."""
     return mixing_amounts(documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes in every order of applying them, for each source."""
+    return audit_files(spark, f"{data_dir}/documents.parquet", spark.read.parquet(f"{data_dir}/labels.parquet"))
