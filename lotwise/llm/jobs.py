@@ -14,6 +14,7 @@ from lotwise.llm.language_model import score_texts
 from lotwise.llm.mixing import mixing_amounts
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.neighbours import nearest_vectors
+from lotwise.llm.sequences import packed_documents
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each text filter removes in every order of applying them, for each source."""
     return audit_files(spark, f"{data_dir}/documents.parquet", spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in sequences of 4,096 tokens, as few as possible."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return packed_documents(documents(spark, data_dir), file.read())
