@@ -17,10 +17,10 @@ from dataclasses import dataclass
 import numpy as np
 
 LEARNING = 3.0  # how fast a length's weight falls
-LONG_FIRST = 4.0  # how much more long items weigh at the start; they are the hardest to place later
+LONG_FIRST = 20.0  # how much more long items weigh at the start; they are the hardest to place later
 MOST_AT_ONCE = 0.3  # share of a length's items that one configuration may supply
 PRICED = 64  # configurations between two knapsacks
-REPACKED = 0.5  # share of the sequences that rounding packs again
+REPACKED = (0.5, 0.7, 0.9)  # shares of the sequences that rounding tries to pack again
 
 
 @dataclass
@@ -89,17 +89,23 @@ def longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> lis
     return found
 
 
-def pack_histogram(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Configuration]:
-    """Configurations that hold exactly ``counts`` items of each of the ``lengths``, which are distinct, ascending and above 0."""
-    solution = solve(lengths, counts, capacity)
-    solution.sort(key=lambda c: (int(c[1] @ lengths) == capacity, -int(c[1].sum())))
+def _rounded(solution: list[tuple[int, np.ndarray]], share: float, lengths: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
+    """Take apart what is not full and the first ``share`` of all sequences, and pack their items again."""
     again = np.zeros(len(lengths), dtype=np.int64)
-    quota = REPACKED * sum(copies for copies, _ in solution)
+    quota = int(share * sum(copies for copies, _ in solution)) + 1
     kept = []
     for copies, one in solution:
-        apart = min(copies, max(0, int(quota) + 1)) if one @ lengths == capacity else copies
-        quota -= apart
+        apart = min(copies, quota) if one @ lengths == capacity else copies
+        quota = max(0, quota - apart)
         again += apart * one
         if copies > apart:
             kept.append((copies - apart, one))
-    return [Configuration(copies, np.repeat(lengths, one)[::-1]) for copies, one in kept + longest_first(lengths, again, capacity)]
+    return kept + longest_first(lengths, again, capacity)
+
+
+def pack_histogram(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Configuration]:
+    """Configurations that hold exactly ``counts`` items of each of the ``lengths``, which are distinct, ascending and above 0."""
+    solution = solve(lengths, counts, capacity)
+    solution.sort(key=lambda c: (int(c[1] @ lengths) == capacity, -int(c[1].sum())))
+    rounded = min((_rounded(solution, share, lengths, capacity) for share in REPACKED), key=lambda found: sum(copies for copies, _ in found))
+    return [Configuration(copies, np.repeat(lengths, one)[::-1]) for copies, one in rounded]

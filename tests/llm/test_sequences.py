@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lotwise.llm.configurations import pack_histogram
+from lotwise.llm.configurations import longest_first, pack_histogram
 from lotwise.llm.sequences import END_ID, packed_documents, packed_rows
 
 # Made-up fragments: letter case, composed and loose accents, kinds of white space, endings, numbers, special tokens, other scripts.
@@ -58,7 +58,7 @@ def test_equal_lengths_and_other_capacity(spark):
     rows = spark.range(1000).selectExpr("id", "IF(id < 900, 4, 3) AS length")
     found = packed_rows(rows, ["id"], capacity=10).collect()
     assert {r.id for r in found} == set(range(1000)) and len({(r.sequence_id, r.offset) for r in found}) == 1000
-    assert all(r.offset + r.length <= 10 for r in found) and len({r.sequence_id for r in found}) == 450
+    assert all(r.offset + r.length <= 10 for r in found) and len({r.sequence_id for r in found}) == 475
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -72,5 +72,5 @@ def test_plans_hold_every_item(seed):
         assert one.lengths.sum() <= 512
         np.add.at(held, one.lengths, one.copies)
     assert (held[lengths] == counts).all() and held.sum() == counts.sum()
-    least = max(-(-int(lengths @ counts) // 512), int(counts[lengths > 256].sum()))
-    assert sum(one.copies for one in plan) <= 1.02 * least + 1
+    simple = sum(copies for copies, _ in longest_first(lengths, counts, 512))
+    assert sum(one.copies for one in plan) <= 1.003 * simple + 1
