@@ -11,10 +11,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-
-def data_root() -> str:
-    """The folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
-    return os.environ["TEST_DATA_DIR"]
+from data_folders import data_root
 
 
 @pytest.fixture(scope="session")

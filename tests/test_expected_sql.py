@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from lotwise.jobs import pages, refresh, stored
 from lotwise.jobs.expected import expected_sql, jobs_with_sql
 from oracle import diff

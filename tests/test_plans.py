@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
 from lotwise.jobs import pages, refresh, stored
 
 # The full store refresh and the stream apply many batches; their per-batch plans are the upsert jobs checked here.

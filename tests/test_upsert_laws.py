@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import data_root
+from data_folders import data_root
 from lotwise.operators.upsert import LISTING_COLUMNS, listing_upsert
 from lotwise.plans.observations import all_observations
 from lotwise.sources import store
