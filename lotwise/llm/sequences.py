@@ -24,7 +24,8 @@ from lotwise.llm.words import Words, find_words, text_slices, word_hashes
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1  # closes each document
-NUMBERED_ROWS = 100_000  # pieces of one length that one task numbers
+SLICE_BYTES = 4 << 20  # of text tokenized at once
+NUMBERED_ROWS = 10_000  # pieces of one length that one task numbers
 _NUMBER_BITS = 42  # of the number of a piece among those of its length
 _MOST_WORDS = 1_000_000  # remembered at once in a worker
 _LETTER = np.zeros(256, dtype=bool)
@@ -46,32 +47,38 @@ class WordTokens:
     """
 
     def __init__(self, tokenizer: str) -> None:
-        self.known: dict[int, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys = np.zeros(0, dtype=np.uint64)  # ascending, with where the ids of each word are and how many
+        self.start = self.length = np.zeros(0, dtype=np.int64)
+        self.ids = np.zeros(0, dtype="<u4")
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        length = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(texts))
+        start = len(self.ids) + np.cumsum(length) - length
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.start, self.length = (np.insert(old, at, new) for old, new in ((self.keys, keys), (self.start, start), (self.length, length)))
+        self.ids = np.concatenate([self.ids, np.array(found.ids, dtype="<u4")])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         words = _without_stops(data, find_words(data, offsets))
-        distinct, first, which = np.unique(word_hashes(data, words), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.known) > _MOST_WORDS:
-            self.known.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            texts = [data[words.start[k]:words.end[k]].tobytes().decode() for k in first[new]]
-            found = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4")
-            ends = np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new))).tolist()
-            self.known.update((keys[k], ids[a:b].tobytes()) for k, a, b in zip(new, [0, *ends], ends))
-        tokens = [self.known[key] for key in keys]
-        length = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)) // 4
-        start = (np.cumsum(length) - length)[which]
-        length = length[which]
+        keys, first, which = np.unique(word_hashes(data, words), return_index=True, return_inverse=True)
+        if len(self.keys) > _MOST_WORDS:
+            self.forget()
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if new.any():
+            self._learn(keys[new], [data[a:b].tobytes().decode() for a, b in zip(words.start[first[new]], words.end[first[new]])])
+        at = np.searchsorted(self.keys, keys)[which]
+        length = self.length[at]
         end = np.cumsum(length)
-        place = np.arange(end[-1] if len(end) else 0) + np.repeat(start - end + length, length)
-        return np.frombuffer(b"".join(tokens), dtype="<u4")[place], np.bincount(words.doc, weights=length, minlength=len(offsets) - 1).astype(np.int64)
+        place = np.arange(end[-1] if len(end) else 0) + np.repeat(self.start[at] - end + length, length)
+        return self.ids[place], np.bincount(words.doc, weights=length, minlength=len(offsets) - 1).astype(np.int64)
 
 
 _workers: dict[int, WordTokens] = {}
@@ -97,7 +104,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _worker_tokens(sent)
-        for batch, data, offsets in text_slices(batches):
+        for batch, data, offsets in text_slices(batches, most=SLICE_BYTES):
             ids, sizes = words.encode(data, offsets)
             ids = np.insert(ids, np.cumsum(sizes), END_ID)
             sizes = sizes + 1
