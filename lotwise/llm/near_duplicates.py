@@ -25,7 +25,8 @@ from lotwise.llm.packing import unpacked
 from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, mixed, shingle_hashes, text_slices, word_hashes
 
-BUCKET_BYTES = 12 << 20  # text whose shingles meet in one task
+BUCKET_BYTES = 24 << 20  # text whose shingles meet in one task
+COUNTED_PARTS = 2  # in which that task counts them, to save memory
 BLOCK_ROWS = 1_000
 BLOCK_ENTRIES = 400_000
 _CODE_BITS = 48
@@ -85,9 +86,7 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([pa.array(out["bucket"], pa.int64()), *(pa.array(out[k], pa.binary()) for k in ("sets", "sizes", "low", "high"))],
                                   names=list(out))
 
-    def count(table: pa.Table) -> pa.Table:
-        of = np.repeat(unpacked(table, "sets", np.int64), unpacked(table, "sizes", np.uint32))
-        code = unpacked(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | unpacked(table, "low", np.uint32)
+    def shared(of: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((of, code))
         of, code = of[order], code[order]
         new = np.ones(len(of), dtype=bool)
@@ -96,7 +95,14 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
         _, which, having = np.unique(code, return_inverse=True, return_counts=True)
         having = having[which]
         of, code, having = (x[having > 1] for x in (of, code, having))
-        code |= np.minimum(having, _MOST_COMMON).astype(np.uint64) << np.uint64(_CODE_BITS)
+        return of, code | np.minimum(having, _MOST_COMMON).astype(np.uint64) << np.uint64(_CODE_BITS)
+
+    def count(table: pa.Table) -> pa.Table:
+        of = np.repeat(unpacked(table, "sets", np.int64), unpacked(table, "sizes", np.uint32))
+        code = unpacked(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | unpacked(table, "low", np.uint32)
+        here = code % np.uint64(COUNTED_PARTS)
+        found = [shared(of[here == k], code[here == k]) for k in range(COUNTED_PARTS)]
+        of, code = (np.concatenate(x) for x in zip(*found))
         part = mixed(of.view(np.uint64)) % np.uint64(buckets)
         order = np.lexsort((of, part))
         of, code, part = of[order], code[order], part[order]
@@ -201,7 +207,7 @@ def similar_sets(rows: DataFrame, percent: int) -> DataFrame:
         code = lists.flatten().to_numpy()
         row = np.repeat(np.arange(len(sets)), np.diff(lists.offsets.to_numpy()))
         overlap = _overlaps(row, code, len(sets))
-        linked = overlap * (100 + percent) >= percent * (size[:, None] + size[None, :]).astype(np.float64)
+        linked = overlap.astype(np.int64) * (100 + percent) >= percent * (size[:, None] + size[None, :])
         np.fill_diagonal(linked, False)
         label = _forest(linked)
         away = label != np.arange(len(sets))
