@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.profile import body_type, price_to_msrp, profile_flag_columns
-from lotwise.functions.text import blank, norm_vin
+from lotwise.functions.text import blank, norm_vin, strip_ws
 from lotwise.functions.vehicle import vin_generation
 from lotwise.operators.identity import first_order, listing_age, text_key, vehicle_key
 from lotwise.operators.joins import left_join_known
@@ -41,6 +41,8 @@ _OBSERVATION_TO_LISTING = {
     "listing_description": "description", "listing_drivetrain": "drivetrain", "sold_state": "sold_state",
     "active": "active", "site_id": "site_id",
 }
+# A new listing is on sale unless its observation says otherwise.
+_UNLESS_SAID = {"sold_state": 0, "active": 1}
 # Columns an update never changes.
 _KEPT_ON_UPDATE = ["listing_id", "listing_date", "created", "pcf_id", "vin_id", "listing_body_type"]
 
@@ -106,7 +108,9 @@ def _as_listing(obs: DataFrame, as_of: dt.date) -> list[Column]:
     """Stored-listing columns from an observation row (ids and dates left to the caller)."""
     cols = []
     for name in LISTING_COLUMNS:
-        if name in _OBSERVATION_TO_LISTING:
+        if name in _UNLESS_SAID:
+            cols.append(F.coalesce(name, F.lit(_UNLESS_SAID[name])).alias(name))
+        elif name in _OBSERVATION_TO_LISTING:
             cols.append(F.col(_OBSERVATION_TO_LISTING[name]).alias(name))
     cols += [
         F.when(F.col("sold_state") == 1, F.lit(as_of.isoformat())).alias("sold_date"),
@@ -118,12 +122,21 @@ def _as_listing(obs: DataFrame, as_of: dt.date) -> list[Column]:
     return cols
 
 
+def _observed(column: str) -> Column:
+    """The observed value for a listing column, NULL if the observation says nothing about it."""
+    value = F.col("_n_" + column)
+    if column in ("price", "mileage"):
+        return F.when(value > 0, value)
+    return value if column in ("listing_year", "sold_state", "active") else F.when(strip_ws(value) != "", value)
+
+
 def listing_upsert(stored: DataFrame, observations: DataFrame, sheets: DataFrame, as_of: dt.date,
                    first_sheet_year: int = SHEET_FIRST_YEAR) -> tuple[DataFrame, DataFrame]:
     """Apply one batch of observations to the stored listings; returns (next listing table, rejected rows).
 
     * known: the stored row (every stored row with that site, VIN and URL) takes the observed values, except
-      its id, listing date, creation time, profile and sheet. A row that turns sold gets ``sold_date`` =
+      its id, listing date, creation time, profile and sheet. What the observation lacks (no or blank text, no
+      number, a price or mileage of 0) leaves the stored value alone. A row that turns sold gets ``sold_date`` =
       ``as_of``; a row observed unsold has none; a swept listing that is seen again becomes active.
     * new_url: inserted with the profile and sheet of the vehicle's first stored listing.
     * new: a listing with a VIN and a year from ``first_sheet_year`` on is inserted only with a stored build
@@ -146,11 +159,11 @@ def listing_upsert(stored: DataFrame, observations: DataFrame, sheets: DataFrame
         if c == "listing_url":
             out_cols.append(F.col("_k_url").alias(c))
         elif c in upd_cols and c != "site_id":
-            out_cols.append(F.when(hit, F.col("_n_" + c)).otherwise(F.col(c)).alias(c))
+            out_cols.append(F.coalesce(F.when(hit, _observed(c)), F.col(c)).alias(c))
         elif c == "sold_date":
             turned_sold = hit & (F.col("_n_sold_state") == 1) & (F.coalesce(F.col("sold_state"), F.lit(0)) != 1)
             out_cols.append(
-                F.when(hit & (F.col("_n_sold_state") != 1), F.lit(None).cast("string"))
+                F.when(hit & (F.col("_n_sold_state") == 0), F.lit(None).cast("string"))
                 .when(turned_sold, F.lit(as_of.isoformat()))
                 .otherwise(F.col("sold_date")).alias(c))
         elif c == "updated":

@@ -68,10 +68,10 @@ def source_run_extract(pages: DataFrame, registry: DataFrame, states: DataFrame,
     ``no_listing``: truncated or missing fields, no matching search card, or an advert that is not a sale).
     """
     p = pages
-    if run_id is not None:
-        p = p.where(F.col("run_id") == run_id)
+    if run_id is not None:  # search pages of earlier runs may hold the latest card of a listing
+        p = p.where((F.col("run_id") == run_id) | (F.col("kind") == "search"))
     if source is not None:
         p = p.where(F.col("source") == source)
     chosen = chosen_sources(registry, source)
     obs = all_observations(p, states, gazetteer, chosen)
-    return obs, run_rejects(p, chosen, obs)
+    return obs, run_rejects(p if run_id is None else p.where(F.col("run_id") == run_id), chosen, obs)

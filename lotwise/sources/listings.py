@@ -2,12 +2,12 @@
 
 Each extractor reads the usable detail pages of its source, pulls the fields out of the page (embedded JSON or
 labelled HTML), and normalises them to the common listing columns. Where the source's search card carries fields
-the detail page lacks, the card is joined in by (run, url).
+the detail page lacks, the latest card of the url as of the page's run is joined in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.html import element_inner, field
@@ -125,23 +125,32 @@ def conform(rows: DataFrame, source: str, **constants) -> DataFrame:
     return rows.select(*out)
 
 
-def run_dates(pages: DataFrame) -> DataFrame:
-    """(run_id, run_date): the date of each run's earliest capture. One row per run, so it is cheap to broadcast."""
-    return pages.groupBy("run_id").agg(F.to_date(F.min("fetched_at")).alias("run_date"))
+def run_starts(pages: DataFrame) -> DataFrame:
+    """(run_id, run_started): each run's earliest capture. One row per run, so it is cheap to broadcast."""
+    return pages.groupBy("run_id").agg(F.min("fetched_at").alias("run_started"))
 
 
 def with_run_date(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(run_dates(pages)), "run_id", "left")
+    starts = broadcast_if_small(run_starts(pages))
+    return rows.join(starts, "run_id", "left").withColumn("run_date", F.to_date("run_started")).drop("run_started")
 
 
-def first_card(cards: DataFrame, key: str = "url") -> DataFrame:
-    """One card per (run, ``key``): the first by (page_id, pos), since a car can show up in several searches."""
-    value_cols = [c for c in cards.columns if c not in ("run_id", key)]
-    first = F.min_by(F.struct(*value_cols), F.struct("page_id", "pos"))
-    return (
-        cards.groupBy("run_id", key).agg(first.alias("_c"))
-        .select("run_id", key, *[F.col(f"_c.{c}").alias(f"card_{c}") for c in value_cols])
-    )
+def with_latest_card(details: DataFrame, cards: DataFrame, pages: DataFrame, key: str = "url", how: str = "left") -> DataFrame:
+    """Detail rows with the search card of their ``key``: that of their own run, else the latest one of an earlier run.
+
+    A car can show up in several searches of a run: the first card by (page_id, pos) counts. Each card holds from its
+    run until the next run that has one, so a detail row meets one card at most. The card's columns get the prefix
+    ``card_``; they are NULL where no card was captured yet.
+    """
+    values = [c for c in cards.columns if c not in ("run_id", key)]
+    first = cards.groupBy("run_id", key).agg(F.min_by(F.struct(*values), F.struct("page_id", "pos")).alias("_card"))
+    starts = broadcast_if_small(run_starts(pages))
+    in_time = F.struct("run_started", "run_id")
+    until = F.lead(in_time).over(Window.partitionBy(key).orderBy(in_time))
+    held = first.join(starts, "run_id").select(F.col(key).alias("_key"), in_time.alias("_from"), until.alias("_until"), "_card")
+    rows = details.join(starts, "run_id").withColumn("_at", in_time).drop("run_started")
+    holds = (F.col(key) == F.col("_key")) & (F.col("_at") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("_at") < F.col("_until")))
+    return rows.join(held, holds, how).select(*details.columns, *[F.col(f"_card.{c}").alias(f"card_{c}") for c in values])
 
 
 def state_codes_lookup(states: DataFrame) -> DataFrame:
@@ -208,10 +217,11 @@ def _qaid(tag: str, name: str) -> Column:
 
 
 def listings_autotrader(pages: DataFrame) -> DataFrame:
-    """Listings from autotrader detail pages joined to their search card by (run, url without the ZIP part).
+    """Listings from autotrader detail pages joined to their latest search card by url without the ZIP part.
 
     Year, odometer and seller come from the page JSON; trim, drive, gearbox, interior, place and text from tagged
-    elements; title, VIN, price, model and colour from the card. Pages without a card give no row.
+    elements; title, VIN, price, model and colour from the card. Pages of cars that no run had a card of yet give no
+    row, because nothing says which car they are about.
     """
     p = page_scan(pages, "autotrader", "detail")
     data = F.from_json(html_unescape(field("body", r'\bdata-birf-extra="([^"]*)"')), AUTOTRADER_PAGE_SCHEMA)
@@ -236,8 +246,8 @@ def listings_autotrader(pages: DataFrame) -> DataFrame:
         clean_text(element_text(F.try_element_at(localities, F.lit(2)))).alias("city"),
         clean_text(element_text(F.try_element_at(regions, F.lit(2)))).alias("state"),
     )
-    card = first_card(cardlib.cards_autotrader(pages)).withColumnRenamed("url", "card_url")
-    rows = with_run_date(detail.join(card, ["run_id", "card_url"], "inner"), pages)
+    cards = cardlib.cards_autotrader(pages).withColumnRenamed("url", "card_url")
+    rows = with_run_date(with_latest_card(detail, cards, pages, "card_url", "inner"), pages)
     model = F.coalesce(F.col("card_model_code"), F.lit(""))
     return conform(
         rows.select(
@@ -256,7 +266,7 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Listings from classifieds postings: title, model line, labelled attributes and body, plus the card.
 
     The card gives the price, the posting time (the listing date) and the validated neighbourhood as city; the
-    state is that of the searched metro. A posting whose card was not captured keeps the price on its own page and
+    state is that of the searched metro. A posting whose card was never captured keeps the price on its own page and
     has no date or city. Wanted and scam posts give no row; a title with "sold" marks it sold.
     """
     p = page_scan(pages, "craigslist", "detail")
@@ -293,9 +303,8 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     ).where(~_unwanted(F.col("title"), scam=True))
     cards = cardlib.cards_craigslist(pages, gazetteer)
     cities = neighborhood_validate(cards, gazetteer_leaf_names(gazetteer))
-    card = first_card(cards.join(cities, ["page_id", "pos"], "left")
-                      .select("run_id", "url", "page_id", "pos", "price", "posted_at", "city"))
-    rows = (detail.join(card, ["run_id", "url"], "left")
+    cards = cards.join(cities, ["page_id", "pos"], "left").select("run_id", "url", "page_id", "pos", "price", "posted_at", "city")
+    rows = (with_latest_card(detail, cards, pages)
             .join(broadcast_if_small(cardlib.metro_states(gazetteer)), "search_term", "left"))
     sold = _sold_by_title(F.col("title"))
     return conform(
@@ -330,8 +339,8 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
     The post's labelled fields give year, make, model, trim, mileage, price, gearbox, drive, colours and VIN; a
     post without Year or Make gives no row. The poster's location gives city and state (state names become
     codes); the post stamp is the listing date. Sold comes from the card's sold mark, a title with "sold" or a
-    closed thread; a dealer badge makes the seller a dealership, and a dealer car under 100 miles is New. A thread
-    whose card was not captured counts as one without badges.
+    closed thread; a dealer badge makes the seller a dealership, and a dealer car under 100 miles is New. Of a thread
+    whose card was never captured, the seller is unknown, and so is whether it is sold unless its page says so.
     """
     p = page_scan(pages, "rennlist", "detail")
     post = field("body", r'<div\b[^>]*id="post_message_[^"]*"[^>]*>(.*?)</div>')
@@ -371,20 +380,21 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
                         F.col("fetched_at")).alias("listing_date"),
         F.coalesce(F.col("body").contains("Closed Thread"), F.lit(False)).alias("_closed"),
     ).where(F.col("_year").isNotNull() & F.col("_make").isNotNull() & ~_unwanted(F.col("title"), scam=True))
-    card = first_card(cardlib.cards_rennlist(pages, max_pages=None)
-                      .select("run_id", "url", "page_id", "pos", "badge", "sold"))
-    rows = with_state_code(detail.join(card, ["run_id", "url"], "left"), states)
+    cards = cardlib.cards_rennlist(pages, max_pages=None).select("run_id", "url", "page_id", "pos", "badge", "sold")
+    rows = with_state_code(with_latest_card(detail, cards, pages), states)
+    no_card = F.col("card_page_id").isNull()
     badge = strip_ws(F.coalesce(F.col("card_badge"), F.lit("")))
-    seller = (F.when(badge == "Dealer Inventory", F.lit("Dealership")).when(badge == "", F.lit("Private Party"))
-              .otherwise(badge))
+    seller = (F.when(no_card, F.lit("")).when(badge == "Dealer Inventory", F.lit("Dealership"))
+              .when(badge == "", F.lit("Private Party")).otherwise(badge))
     miles = F.when(F.col("_miles").rlike("^[0-9]+$"), F.col("_miles").try_cast("int"))
     sold = F.coalesce(F.col("card_sold") == 1, F.lit(False)) | _sold_by_title(F.col("title")) | F.col("_closed")
+    few_miles = F.coalesce(miles < 100, F.lit(False))
     return conform(
         rows.select(
             "*", miles.alias("mileage"), seller.alias("seller_type"),
-            F.when((seller == "Dealership") & F.coalesce(miles < 100, F.lit(False)), F.lit("New"))
+            F.when(no_card & few_miles, F.lit("")).when((seller == "Dealership") & few_miles, F.lit("New"))
             .otherwise(F.lit("Used")).alias("cond"),
-            F.when(sold, 1).otherwise(0).alias("sold_state"), F.when(sold, 0).otherwise(1).alias("active"),
+            F.when(sold, 1).when(~no_card, 0).alias("sold_state"), F.when(sold, 0).when(~no_card, 1).alias("active"),
         ),
         "rennlist",
     )
@@ -485,9 +495,8 @@ def hemmings_details(pages: DataFrame) -> DataFrame:
         _value(attrs, "VIN").alias("vin"),
         clean_text(element_text(field(block, r'<p\b[^>]*class="description"[^>]*>(.*?)</p>'))).alias("description"),
     )
-    card = first_card(cardlib.cards_hemmings(pages)
-                      .select("run_id", "url", "page_id", "pos", "title", "city", "state", "price", "seller_type"))
-    rows = detail.join(card, ["run_id", "url"], "left")
+    cards = cardlib.cards_hemmings(pages).select("run_id", "url", "page_id", "pos", "title", "city", "state", "price", "seller_type")
+    rows = with_latest_card(detail, cards, pages)
     parts = listing_title_parts(F.col("card_title"))
     return rows.select(
         "*", parts["year"].alias("listing_year"), parts["make"].alias("make"), parts["model"].alias("model"),
@@ -498,7 +507,7 @@ def hemmings_details(pages: DataFrame) -> DataFrame:
 def listings_hemmings(pages: DataFrame) -> DataFrame:
     """Listings of the classic-car marketplace: labelled mileage, gearbox, colours, VIN and text from the page;
     year, make and model from the card title (marketing phrases stripped); price, place and seller from the card.
-    An advert whose card was not captured has only what its page gives. Wanted and scam adverts give no row; a title
+    An advert whose card was never captured has only what its page gives. Wanted and scam adverts give no row; a title
     with "sold" marks the listing sold."""
     rows = hemmings_details(pages).where(~_unwanted(F.col("card_title"), scam=True))
     rows = with_run_date(rows, pages)
@@ -509,7 +518,8 @@ def listings_hemmings(pages: DataFrame) -> DataFrame:
             "*", F.col("card_title").alias("title"), model_noise_strip(F.col("model_text")).alias("model_detail"),
             miles.alias("mileage"), F.col("card_price").alias("price"), F.col("card_city").alias("city"),
             F.col("card_state").alias("state"), F.col("card_seller_type").alias("seller_type"),
-            F.when(sold, 1).otherwise(0).alias("sold_state"), F.when(sold, 0).otherwise(1).alias("active"),
+            F.when(sold, 1).when(F.col("card_page_id").isNotNull(), 0).alias("sold_state"),
+            F.when(sold, 0).when(F.col("card_page_id").isNotNull(), 1).alias("active"),
             F.col("run_date").alias("listing_date"),
         ),
         "hemmings", cond="Used", drivetrain="",

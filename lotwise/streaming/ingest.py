@@ -126,10 +126,10 @@ def apply_pending(spark: SparkSession, landed: DataFrame, initial: refresh_plan.
         todo = [r for r in closed if applied.get(r["run_id"]) != r["pages"]]
         if all(_on_time(r, closed, applied) for r in todo):
             break
-    pages = landed.where(F.col("run_id").isin([r["run_id"] for r in todo]) | ~F.col("source").isin(SOURCES))
     state, _ = refresh_plan.listing_store_refresh(
-        spark, pages, manifest.state(initial, base), lookups["site_registry"], lookups["state_codes"], lookups["metro_gazetteer"],
-        lookups["search_targets"], root=f"{root}/snapshots")
+        spark, landed, manifest.state(initial, base), lookups["site_registry"], lookups["state_codes"], lookups["metro_gazetteer"],
+        lookups["search_targets"], root=f"{root}/snapshots",
+        runs=[r["run_id"] for r in todo])
     seq = commits[0]["seq"] if commits else 0
     manifest.commit(seq + 1, state, applied | {r["run_id"]: r["pages"] for r in todo})
     return len(todo)
