@@ -10,9 +10,6 @@ from lotwise.functions.text import norm_vin, strip_ws
 from lotwise.functions.titles import sheet_title_parts
 from lotwise.operators.sheets import HEADER_LABELS
 
-SEED_VIN_SCHEMA = "old_id BIGINT, vin STRING, title STRING, msrp STRING"
-SEED_OPTION_SCHEMA = "row_id BIGINT, old_id BIGINT, code STRING, value STRING, overflow STRING"
-
 # Header labels of the export that become sheet columns.
 HEADER_COLUMNS = {
     "color": "Exterior:",
@@ -22,14 +19,59 @@ HEADER_COLUMNS = {
 }
 
 
-def seed_vins_load(spark: SparkSession, path: str) -> DataFrame:
-    """Read a seed VIN CSV export (old id, VIN, title, MSRP) with a header line."""
-    return spark.read.schema(SEED_VIN_SCHEMA).option("header", True).csv(path)
-
-
-def seed_options_load(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ragged seed option CSV; the optional fifth field is the part of a value after its first comma."""
-    return spark.read.schema(SEED_OPTION_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
+def _export_lines(spark: SparkSession, path: str, fields: list[str], least: int) -> DataFrame:
+    """The lines of an export's CSV files as text ``fields``, with a ``reason`` where a line can't be used.
+
+    Each file has one header line. Fields may be quoted and then hold commas, doubled quotes and line breaks. A line may
+    leave out its last fields, down to ``least`` of them. ``line`` is the raw text of lines whose length differs.
+    """
+    schema = ", ".join(f"{name} STRING" for name in [*fields, "line"])
+    rows = (spark.read.schema(schema).option("columnNameOfCorruptRecord", "line").option("columnPruning", False)
+            .options(header=True, multiLine=True, quote='"', escape='"', emptyValue="", encoding="UTF-8").csv(path))
+    one_field = r'(?s)(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+    found = F.when(F.col("line").isNull(), len(fields)).otherwise(F.regexp_count("line", F.lit(one_field)))
+    ids = [name for name in fields if name.endswith("_id")]
+    bad_id = ~F.forall(F.array(*[F.coalesce(F.col(i), F.lit("")) for i in ids]), lambda i: i.try_cast("bigint").isNotNull())
+    return rows.withColumn("reason", F.when(found < least, "too_few_fields").when(found > len(fields), "too_many_fields").when(bad_id, "id_not_a_number"))
+
+
+def seed_vins_load(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The VIN file of a seed export (old id, VIN, title, MSRP), text unchanged, and the lines set aside."""
+    lines = _export_lines(spark, path, ["old_id", "vin", "title", "msrp"], 4)
+    text = [F.coalesce(c, F.lit("")).alias(c) for c in ("vin", "title", "msrp")]
+    return lines.where("reason IS NULL").select(F.col("old_id").cast("bigint"), *text), lines.where("reason IS NOT NULL").select("old_id", "reason", "line")
+
+
+def seed_options_load(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The option file of a seed export, and the lines set aside.
+
+    Its lines are ragged: a fifth field, where there is one, is the part of a value after its first comma.
+    """
+    lines = _export_lines(spark, path, ["row_id", "old_id", "code", "value", "overflow"], 4)
+    # A line of five fields has no raw text; its fifth field may still be empty.
+    overflow = F.when(F.col("line").isNull(), F.coalesce("overflow", F.lit("")))
+    good = lines.where("reason IS NULL").select(
+        F.col("row_id").cast("bigint"), F.col("old_id").cast("bigint"), F.coalesce("code", F.lit("")).alias("code"),
+        F.coalesce("value", F.lit("")).alias("value"), overflow.alias("overflow"))
+    return good, lines.where("reason IS NOT NULL").select("old_id", "reason", "line")
+
+
+def seed_export_load(spark: SparkSession, vin_path: str, option_path: str) -> tuple[DataFrame, DataFrame]:
+    """A raw seed export as one row per VIN line with its option lines in file order, and everything that was set aside.
+
+    The second table has ``file``, ``old_id``, ``reason`` and the raw ``line`` where there is one: lines with too few or
+    too many fields or an id that is no number, and option lines without a VIN line (reason ``no_vin_line``).
+    """
+    vins, bad_vins = seed_vins_load(spark, vin_path)
+    options, bad_options = seed_options_load(spark, option_path)
+    lists = options.groupBy("old_id").agg(F.array_sort(F.collect_list(F.struct("row_id", "code", option_value().alias("value")))).alias("options"))
+    pairs = F.transform("options", lambda o: F.struct(o["code"].alias("code"), o["value"].alias("value")))
+    loaded = vins.join(lists, "old_id", "left").select(
+        "old_id", "vin", "title", "msrp", F.coalesce(pairs, F.array().cast("array<struct<code:string,value:string>>")).alias("options"))
+    alone = options.join(vins, "old_id", "left_anti").select(F.col("old_id").cast("string"), F.lit("no_vin_line").alias("reason"), F.lit(None).cast("string").alias("line"))
+    aside = (bad_vins.withColumn("file", F.lit("vins")).unionByName(bad_options.withColumn("file", F.lit("options")))
+             .unionByName(alone.withColumn("file", F.lit("options"))))
+    return loaded, aside.select("file", "old_id", "reason", "line")
 
 
 def seed_title_split(seed_vins: DataFrame) -> DataFrame:
