@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import upsert
+from lotwise.operators import history, upsert
+from lotwise.operators.coverage import run_completeness_gate
 from lotwise.plans import observations as obs_plan
 from lotwise.plans import refresh as refresh_plan
 from lotwise.sources import store
@@ -102,3 +103,17 @@ def page_stream_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     target = root or store.new_snapshot_path(spark, "page_stream")
     state = ingest(spark, f"{data_dir.rstrip('/')}/captured_pages*.parquet", initial, lookups, target)
     return state.listings
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price and status change that the captured runs saw of each listing."""
+    t = Tables(spark, data_dir)
+    pages = t.captured_pages
+    gate = run_completeness_gate(t.search_targets, pages)
+    return history.listing_history(pages, _all_observations(t), t.site_registry, gate)
+
+
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and pair of sources, how many vehicles each lists, both list and only one lists."""
+    t = Tables(spark, data_dir)
+    return history.source_overlap(t.captured_pages, _all_observations(t), t.site_registry)
