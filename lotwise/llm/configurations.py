@@ -25,10 +25,23 @@ REPACKED = (0.5, 0.7, 0.9)  # shares of the sequences that rounding tries to pac
 
 @dataclass
 class Configuration:
-    """Lengths, the longest first, that share a sequence, and how many sequences are like this."""
+    """What a sequence holds: items of some lengths, given by their places in the histogram, and how many sequences are like this."""
 
     copies: int
-    lengths: np.ndarray
+    places: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, copies: int, one: np.ndarray) -> Configuration:
+        places = np.flatnonzero(one)
+        return cls(copies, places, one[places])
+
+    def filled(self, lengths: np.ndarray) -> int:
+        return int(self.items @ lengths[self.places])
+
+    def members(self, lengths: np.ndarray) -> np.ndarray:
+        """The length of every item, the longest first."""
+        return np.repeat(lengths[self.places], self.items)[::-1]
 
 
 def fullest(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -41,11 +54,11 @@ def fullest(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return filled
 
 
-def solve(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
-    """Configurations that supply all items: how often each is used, and its number of items of each length."""
+def solve(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Configuration]:
+    """Configurations that supply all items."""
     left = counts.copy()
     log_weight = LONG_FIRST * np.log(lengths / capacity)
-    found: list[tuple[int, np.ndarray]] = []
+    found: list[Configuration] = []
     while left.any():
         if len(found) % PRICED == 0:
             priced = left > 0
@@ -65,11 +78,11 @@ def solve(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[
         copies = min(max(1, int(share.min())), int((left[used] // one[used]).min()))
         left -= copies * one
         log_weight -= LEARNING * copies * one / counts
-        found.append((copies, one))
+        found.append(Configuration.of(copies, one))
     return found
 
 
-def longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
+def longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Configuration]:
     """Fill one sequence after another with the longest item left that fits; sequences that come out alike count as one."""
     left = counts.copy()
     found = []
@@ -85,27 +98,26 @@ def longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> lis
         used = one > 0
         copies = int((left[used] // one[used]).min())
         left -= copies * one
-        found.append((copies, one))
+        found.append(Configuration.of(copies, one))
     return found
 
 
-def _rounded(solution: list[tuple[int, np.ndarray]], share: float, lengths: np.ndarray, capacity: int) -> list[tuple[int, np.ndarray]]:
+def _rounded(solution: list[Configuration], share: float, lengths: np.ndarray, capacity: int) -> list[Configuration]:
     """Take apart what is not full and the first ``share`` of all sequences, and pack their items again."""
     again = np.zeros(len(lengths), dtype=np.int64)
-    quota = int(share * sum(copies for copies, _ in solution)) + 1
+    quota = int(share * sum(one.copies for one in solution)) + 1
     kept = []
-    for copies, one in solution:
-        apart = min(copies, quota) if one @ lengths == capacity else copies
+    for one in solution:
+        apart = min(one.copies, quota) if one.filled(lengths) == capacity else one.copies
         quota = max(0, quota - apart)
-        again += apart * one
-        if copies > apart:
-            kept.append((copies - apart, one))
+        again[one.places] += apart * one.items
+        if one.copies > apart:
+            kept.append(Configuration(one.copies - apart, one.places, one.items))
     return kept + longest_first(lengths, again, capacity)
 
 
 def pack_histogram(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[Configuration]:
     """Configurations that hold exactly ``counts`` items of each of the ``lengths``, which are distinct, ascending and above 0."""
     solution = solve(lengths, counts, capacity)
-    solution.sort(key=lambda c: (int(c[1] @ lengths) == capacity, -int(c[1].sum())))
-    rounded = min((_rounded(solution, share, lengths, capacity) for share in REPACKED), key=lambda found: sum(copies for copies, _ in found))
-    return [Configuration(copies, np.repeat(lengths, one)[::-1]) for copies, one in rounded]
+    solution.sort(key=lambda one: (one.filled(lengths) == capacity, -int(one.items.sum())))
+    return min((_rounded(solution, share, lengths, capacity) for share in REPACKED), key=lambda found: sum(one.copies for one in found))

@@ -129,8 +129,9 @@ def _places(counts: dict[int, int], capacity: int) -> dict[str, np.ndarray]:
     lengths = np.array(sorted(counts), dtype=np.int64)
     runs, sequence = [], 0
     for one in pack_histogram(lengths, np.array([counts[n] for n in lengths.tolist()], dtype=np.int64), capacity):
-        size, first, each = np.unique(one.lengths, return_index=True, return_counts=True)
-        offset = np.cumsum(one.lengths) - one.lengths
+        members = one.members(lengths)
+        size, first, each = np.unique(members, return_index=True, return_counts=True)
+        offset = np.cumsum(members) - members
         runs.append(np.stack([size, np.full(len(size), sequence), offset[first], each, each * one.copies]))
         sequence += one.copies
     size, sequence, offset, each, items = np.concatenate([np.zeros((5, 0), dtype=np.int64), *runs], axis=1)

@@ -69,8 +69,8 @@ def test_plans_hold_every_item(seed):
     plan = pack_histogram(lengths, counts, 512)
     held = np.zeros(513, dtype=np.int64)
     for one in plan:
-        assert one.lengths.sum() <= 512
-        np.add.at(held, one.lengths, one.copies)
+        assert one.members(lengths).sum() <= 512
+        np.add.at(held, one.members(lengths), one.copies)
     assert (held[lengths] == counts).all() and held.sum() == counts.sum()
-    simple = sum(copies for copies, _ in longest_first(lengths, counts, 512))
+    simple = sum(one.copies for one in longest_first(lengths, counts, 512))
     assert sum(one.copies for one in plan) <= 1.003 * simple + 1
