@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import coverage, geo, sheets as sheet_ops, sweep
+from lotwise.plans.refresh import import_page_sheets
 from lotwise.sources import cards, listings, pages as pagelib, sheet_pages, store
 from lotwise.sources.lookups import gazetteer_leaf_names
 from lotwise.sources.tables import Tables
@@ -150,10 +151,13 @@ def sheet_page_import(spark: SparkSession, data_dir: str, root: str | None = Non
                           "production_month_text", "option_count")
 
 
-def build_sheet_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheet table after adding page sheets for new VINs, as (vin, source, option_rows)."""
+def build_sheet_insert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the sheet and option tables with page sheets added for new VINs; return (vin, source, option_rows)."""
     t = Tables(spark, data_dir)
-    return sheet_pages.build_sheet_insert(t.captured_pages, t.sheet_snapshot, t.sheet_option_snapshot)
+    sheets, options = import_page_sheets(t.captured_pages, t.sheet_snapshot, t.sheet_option_snapshot)
+    sheets = store.write_snapshot(sheets, store.new_snapshot_path(spark, "sheets", root))
+    options = store.write_snapshot(options, store.new_snapshot_path(spark, "sheet_options", root))
+    return sheet_pages.sheet_sources(sheets, options, t.sheet_snapshot)
 
 
 def build_sheet_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
