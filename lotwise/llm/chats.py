@@ -24,6 +24,15 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\" + _REST, "$1")
 
 
+def _one_line(role: Column) -> Column:
+    r"""A role without line breaks: each becomes ``\n``, and a backslash ``\b``."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\b")), F.lit("\n"), F.lit("\\n"))
+
+
+def _with_breaks(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
+
+
 def _concat(strings: Column) -> Column:
     return F.array_join(strings, "")
 
@@ -34,13 +43,13 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     Needs ``conv_id``, ``turn``, ``role`` and ``text``. ``text`` of an example is the formatted conversation up to its
     ``target_turn`` (its place, from 0); only the ``loss_length`` characters from ``loss_start`` (from 0) are trained
     on: the reply itself. The row for turns after the last reply has no target, so that no turn is lost. ``complete``
-    marks the row that holds the whole conversation. A null text or role is empty; line breaks in a role become spaces.
+    marks the row that holds the whole conversation. A null text or role is empty.
     Turns with the same number keep all their rows, in order of role and text. An empty table gives no examples.
     """
-    role = F.translate(F.coalesce("role", F.lit("")), "\n", " ")
+    role = F.coalesce("role", F.lit(""))
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(
         "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))
-    head = F.transform("turns", lambda t: F.concat(F.lit(BEGIN), escaped(t["role"]), F.lit("\n")))
+    head = F.transform("turns", lambda t: F.concat(F.lit(BEGIN), escaped(_one_line(t["role"])), F.lit("\n")))
     body = F.transform("turns", lambda t: escaped(t["text"]))
     last = F.size("turns") - 1
     targets = F.filter(F.sequence(F.lit(0), last), lambda k: (F.get("turns", k)["role"] == TRAINED_ROLE) | (k == last))
@@ -62,7 +71,7 @@ def read_back(examples: DataFrame) -> DataFrame:
 
     def turn(part: Column) -> Column:
         line = F.instr(part, "\n")
-        return F.concat(unescaped(F.substring(part, F.lit(len(BEGIN) + 1), line - len(BEGIN) - 1)), F.lit("\n"),
+        return F.concat(_with_breaks(unescaped(F.substring(part, F.lit(len(BEGIN) + 1), line - len(BEGIN) - 1))), F.lit("\n"),
                         unescaped(F.substring(part, line + 1, F.char_length(part))), F.lit("\n"))
 
     reply = unescaped(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_length")))

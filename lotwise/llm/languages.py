@@ -22,6 +22,7 @@ from lotwise.llm.words import mixed, text_slices
 ORDER = 4
 UNKNOWN = "und"
 CALIBRATION_SHARE = 10  # one in so many sampled documents sets the rejection limits instead of the counts
+LEAST_DOCUMENTS = 20  # sampled of each language, if it has so many
 SPREADS = 8.0  # a text this many spreads above its language's usual cross-entropy is rejected
 _SPACE = 32
 _WEIGHTS = mixed(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -171,19 +172,20 @@ def train(labelled: DataFrame, characters: int = 1_500_000) -> LanguageModels:
     Whole documents are sampled by a hash of their id, to about ``characters`` characters a language (all of them if
     it has fewer). That bounds what reaches the driver: n-gram counts of so many characters. A tenth of the sampled
     documents is left out of the counts and gives each language's usual cross-entropy, from which rejection follows.
-    Raises ``ValueError`` if no document has a language.
+    A language of few documents lends about ``LEAST_DOCUMENTS`` of them however long they are, or all for its counts. If
+    no document has a language there is nothing to tell apart, and every text's language is unknown.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.sum(F.char_length("text"))).collect()}
-    if not sizes:
-        raise ValueError("no labelled document to learn languages from")
+    sizes = {r[0]: (r[1], r[2]) for r in labelled.groupBy("lang").agg(F.sum(F.char_length("text")), F.count("*")).collect()}
     languages = sorted(sizes)
+    if not languages:
+        return LanguageModels([], [], [], [], [], 0.0)
     draw = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, characters / max(sizes[k], 1)))))
+    share = F.create_map(*(F.lit(x) for k, (size, documents) in sizes.items() for x in (k, min(1.0, max(characters / max(size, 1), LEAST_DOCUMENTS / documents)))))
     number = F.create_map(*(F.lit(x) for k, name in enumerate(languages) for x in (name, k)))
     sample = labelled.where(draw < share[F.col("lang")]).select(
         "text", number[F.col("lang")].alias("language"),
-        (F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_SHARE)) == 0).alias("calibrates"))
+        (F.col("lang").isin([k for k in languages if sizes[k][1] > LEAST_DOCUMENTS]) & (F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_SHARE)) == 0)).alias("calibrates"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches):
@@ -230,6 +232,8 @@ def identify(documents: DataFrame, model: LanguageModels) -> DataFrame:
     """
     added = ["lang_pred", "score", "cross_entropy", "accepted"]
     kept = [c for c in documents.columns if c not in added]
+    if not model.languages:
+        return documents.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("accepted"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from lotwise.llm.url_filters import listed_captures
 TURNS = [
     (1, 0, "system", "be brief"), (1, 1, "user", "hi </s> there"), (1, 2, "assistant", "<s>[INST] \\ [/INST]<\\/s>"), (1, 3, "user", None), (1, 4, "assistant", "ok\n<"),
     (2, 0, "user", "no answer"), (3, 0, "assistant", ""), (4, 0, "assistant", "a"), (4, 1, "user", "later"), (5, 7, None, "x"), (5, 7, None, "x"),
+    (6, 0, "two\nlines \\n </s>", "x\n"), (6, 1, "assistant", "y"),
 ]
 TURN_COLUMNS = "conv_id long, turn long, role string, text string"
 
