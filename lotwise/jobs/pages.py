@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import coverage, geo, sheets as sheet_ops, sweep
 from lotwise.plans.refresh import import_page_sheets
-from lotwise.sources import cards, listings, pages as pagelib, sheet_pages, store
+from lotwise.sources import cards, listings, page_store, pages as pagelib, sheet_pages, store
 from lotwise.sources.lookups import gazetteer_leaf_names
 from lotwise.sources.tables import Tables
 
@@ -234,3 +235,13 @@ def custom_source_extract(spark: SparkSession, data_dir: str, spec=None) -> Data
     from lotwise.sources.custom import custom_source_extract as extract
 
     return extract(Tables(spark, data_dir).captured_pages, spec or DEALER_INVENTORY_SPEC)
+
+
+def page_store_load(spark: SparkSession, data_dir: str, cut_off: dt.datetime = dt.datetime(2024, 2, 15), root: str | None = None) -> DataFrame:
+    """Land the captured pages in a page store in two deliveries, before and from ``cut_off``; return the store's parts."""
+    pages = Tables(spark, data_dir).captured_pages
+    path = store.new_snapshot_path(spark, "page_store", root)
+    early = F.col("fetched_at") < F.lit(cut_off)
+    page_store.deliver_pages(pages.where(early), path)
+    page_store.deliver_pages(pages.where(~early), path)
+    return page_store.page_store_parts(page_store.read_page_store(spark, path), cut_off)

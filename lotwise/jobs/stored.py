@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import identity, profiles, repairs, sheets
+from lotwise.operators import catalog, identity, profiles, repairs, sheets
 from lotwise.sources import lookups, seeds, store
 from lotwise.sources.tables import SCHEMAS, Tables
 
@@ -219,3 +219,14 @@ def listing_store_write(spark: SparkSession, data_dir: str, site: int = 1, path:
     return back.select("listing_id", "site_id", "vin_code", "listing_url", "listing_title", "price", "listing_date",
                        "sold_state", "active", "pcf_id", "vin_id")
 
+
+def vehicle_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle search table: each profile on sale with its best offer and factory build."""
+    t = Tables(spark, data_dir)
+    return catalog.vehicle_catalog(t.listing_snapshot, t.profile_snapshot, t.sheet_snapshot, t.sheet_option_snapshot, t.site_registry)
+
+
+def price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles of the vehicles on sale, by generation and model year."""
+    t = Tables(spark, data_dir)
+    return catalog.price_guide(t.listing_snapshot, t.sheet_snapshot)
