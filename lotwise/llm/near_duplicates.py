@@ -25,7 +25,7 @@ from lotwise.llm.packing import unpacked
 from lotwise.llm.tables import map_batches, stored
 from lotwise.llm.words import find_words, mixed, shingle_hashes, text_slices, word_hashes
 
-BUCKET_BYTES = 24 << 20  # text whose shingles meet in one task
+BUCKET_BYTES = 16 << 20  # text whose shingles meet in one task
 COUNTED_PARTS = 2  # in which that task counts them, to save memory
 BLOCK_ROWS = 1_000
 BLOCK_ENTRIES = 400_000
@@ -100,8 +100,11 @@ def shared_shingles(documents: DataFrame, width: int) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         of = np.repeat(unpacked(table, "sets", np.int64), unpacked(table, "sizes", np.uint32))
         code = unpacked(table, "high", np.uint16).astype(np.uint64) << np.uint64(32) | unpacked(table, "low", np.uint32)
-        here = code % np.uint64(COUNTED_PARTS)
-        found = [shared(of[here == k], code[here == k]) for k in range(COUNTED_PARTS)]
+        part = (code % np.uint64(COUNTED_PARTS)).astype(np.uint8)
+        found = []
+        for k in range(COUNTED_PARTS):
+            here = part == k
+            found.append(shared(of[here], code[here]))
         of, code = (np.concatenate(x) for x in zip(*found))
         part = mixed(of.view(np.uint64)) % np.uint64(buckets)
         order = np.lexsort((of, part))
