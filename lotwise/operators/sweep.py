@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,24 @@ def sold_sweep(listings: DataFrame, pages: DataFrame, site_id: int, source: str,
         "sold_state": F.when(gone, F.lit(1)).otherwise(F.col("sold_state")),
         "active": F.when(gone, F.lit(0)).otherwise(F.col("active")),
     }).drop("_seen")
+
+
+def sold_sweeps(listings: DataFrame, pages: DataFrame, runs: dict[int, list[int]], day: dt.date) -> DataFrame:
+    """All stored listings after several complete runs of one ``day``, given as the run ids of each swept site.
+
+    A listing that any of its site's runs did not see becomes sold and inactive, as after :func:`sold_sweep`; the table
+    is read and joined once for all of them.
+    """
+    if not runs:
+        return listings
+    site_of = F.create_map(*(F.lit(x) for site, ids in runs.items() for run in ids for x in (run, site)))
+    seen = (pages.where(F.col("run_id").isin([run for ids in runs.values() for run in ids]) & (F.col("kind") == "detail") & (F.col("status") == 200))
+            .groupBy(site_of[F.col("run_id")].alias("site_id"), F.col("url").alias("listing_url")).agg(F.count_distinct("run_id").alias("_seen")))
+    due = F.create_map(*(F.lit(x) for site, ids in runs.items() for x in (site, len(ids))))[F.col("site_id")]
+    gone = F.coalesce(F.coalesce("_seen", F.lit(0)) < due, F.lit(False))
+    first_sale = gone & F.coalesce(F.col("sold_state") == 0, F.lit(False))
+    return listings.join(seen, ["site_id", "listing_url"], "left").withColumns({
+        "sold_date": F.when(first_sale, F.lit(day.isoformat())).otherwise(F.col("sold_date")),
+        "sold_state": F.when(gone, F.lit(1)).otherwise(F.col("sold_state")),
+        "active": F.when(gone, F.lit(0)).otherwise(F.col("active")),
+    }).select(*listings.columns)

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,12 +161,12 @@ def page_stream_ingest(spark: SparkSession, pages_glob: str, initial: refresh_pl
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    landed_path = f"{root}/landed"
     try:
-        landed = spark.read.schema(SCHEMAS["captured_pages"]).parquet(landed_path)
-        apply_pending(spark, landed, initial, lookups, root, flush=True)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        landed = spark.read.schema(SCHEMAS["captured_pages"]).parquet(f"{root}/landed")
+    except AnalysisException as exc:  # nothing has landed yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+    else:
+        apply_pending(spark, landed, initial, lookups, root, flush=True)
     manifest = StoreManifest(spark, root)
     return manifest.state(initial, manifest.latest())
