@@ -15,6 +15,7 @@ from lotwise.llm.mixing import mixing_amounts
 from lotwise.llm.near_duplicates import near_duplicate_groups
 from lotwise.llm.neighbours import nearest_vectors
 from lotwise.llm.sequences import packed_documents
+from lotwise.sources.tables import spread
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     ``tokenizer`` is a ``tokenizer.json`` file; by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_digests(documents(spark, data_dir), read_vocabulary(path))
+    texts = spread(documents(spark, data_dir).select("doc_id", "text"), "doc_id", "text")
+    return token_digests(texts, read_vocabulary(path))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
