@@ -206,6 +206,16 @@ def _value(pairs: Column, label: str) -> Column:
     return F.try_element_at(F.filter(pairs, lambda p: p["label"] == label), F.lit(-1))["value"]
 
 
+def with_parts(pages: DataFrame, **parts: Column) -> DataFrame:
+    """Pages with parts of their body as columns of their own, each read once per page however many fields come from it.
+
+    Later parts may use earlier ones.
+    """
+    for name, part in parts.items():
+        pages = pages.withColumn(name, part)
+    return pages
+
+
 # Autotrader: the embedded page JSON lives HTML-escaped in a data-birf-extra attribute.
 AUTOTRADER_PAGE_SCHEMA = (
     "page STRUCT<vehicle: STRUCT<car_year: STRING, odometer: STRING>, owner: STRUCT<seller_type: STRING>>"
@@ -223,11 +233,13 @@ def listings_autotrader(pages: DataFrame) -> DataFrame:
     elements; title, VIN, price, model and colour from the card. Pages of cars that no run had a card of yet give no
     row, because nothing says which car they are about.
     """
-    p = page_scan(pages, "autotrader", "detail")
-    data = F.from_json(html_unescape(field("body", r'\bdata-birf-extra="([^"]*)"')), AUTOTRADER_PAGE_SCHEMA)
+    p = with_parts(
+        page_scan(pages, "autotrader", "detail"),
+        _data=F.from_json(html_unescape(field("body", r'\bdata-birf-extra="([^"]*)"')), AUTOTRADER_PAGE_SCHEMA),
+        _drive=_qaid("span", "cntnt-drive"), _gearbox=_qaid("span", "cntnt-transmission"))
+    data, drive, gearbox = F.col("_data"), F.col("_drive"), F.col("_gearbox")
     localities = F.regexp_extract_all("body", F.lit(r'(?s)itemprop="addressLocality"[^>]*>(.*?)</span>'), 1)
     regions = F.regexp_extract_all("body", F.lit(r'(?s)itemprop="addressRegion"[^>]*>(.*?)</span>'), 1)
-    drive = _qaid("span", "cntnt-drive")
     drive_low = F.lower(drive)
     detail = p.select(
         "page_id", "run_id", "fetched_at", "url",
@@ -239,8 +251,7 @@ def listings_autotrader(pages: DataFrame) -> DataFrame:
         _qaid("span", "cntnt-trim").alias("trim"),
         F.when(contains_any(drive_low, ["2", "front", "rear"]), F.lit("2WD"))
         .when(contains_any(drive_low, ["4", "all"]), F.lit("4WD")).otherwise(drive).alias("drivetrain"),
-        F.when(F.coalesce(_qaid("span", "cntnt-transmission"), F.lit("")) == "", F.lit(""))
-        .otherwise(auto_or_manual(_qaid("span", "cntnt-transmission"))).alias("transmission"),
+        F.when(F.coalesce(gearbox, F.lit("")) == "", F.lit("")).otherwise(auto_or_manual(gearbox)).alias("transmission"),
         _qaid("span", "cntnt-interior").alias("interior_color"),
         _qaid("div", "cntnt-description").alias("description"),
         clean_text(element_text(F.try_element_at(localities, F.lit(2)))).alias("city"),
@@ -269,11 +280,14 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     state is that of the searched metro. A posting whose card was never captured keeps the price on its own page and
     has no date or city. Wanted and scam posts give no row; a title with "sold" marks it sold.
     """
-    p = page_scan(pages, "craigslist", "detail")
-    groups = F.regexp_extract_all("body", F.lit(r'(?s)<p\b[^>]*class="attrgroup"[^>]*>(.*?)</p>'), 1)
-    model_line = clean_text(element_text(field(F.try_element_at(groups, F.lit(1)), r"<b>(.*?)</b>")))
-    attrs = _pairs(F.coalesce(F.try_element_at(groups, F.lit(2)), F.lit("")), r"<span>([^<]*?):\s*<b>(.*?)</b>")
-    parts = listing_title_parts(model_line)
+    groups = F.col("_groups")
+    p = with_parts(
+        page_scan(pages, "craigslist", "detail"),
+        _groups=F.regexp_extract_all("body", F.lit(r'(?s)<p\b[^>]*class="attrgroup"[^>]*>(.*?)</p>'), 1),
+        _model_line=clean_text(element_text(field(F.try_element_at(groups, F.lit(1)), r"<b>(.*?)</b>"))),
+        _attrs=_pairs(F.coalesce(F.try_element_at(groups, F.lit(2)), F.lit("")), r"<span>([^<]*?):\s*<b>(.*?)</b>"))
+    attrs = F.col("_attrs")
+    parts = listing_title_parts(F.col("_model_line"))
     body_text = F.regexp_replace(
         F.coalesce(field("body", r'<section\b[^>]*id="postingbody"[^>]*>(.*?)</section>'), F.lit("")),
         r'(?s)<div class="print-information print-qrcode-container">.*?</div>', "")
@@ -342,11 +356,13 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
     closed thread; a dealer badge makes the seller a dealership, and a dealer car under 100 miles is New. Of a thread
     whose card was never captured, the seller is unknown, and so is whether it is sold unless its page says so.
     """
-    p = page_scan(pages, "rennlist", "detail")
-    post = field("body", r'<div\b[^>]*id="post_message_[^"]*"[^>]*>(.*?)</div>')
-    first_p = field(post, r"<p\b[^>]*>(.*?)</p>")
-    attrs = _pairs(F.coalesce(first_p, F.lit("")), r"<b>([^<]*?):</b>(.*?)(?=<br|$)")
-    location = clean_text(element_text(field("body", r"<div>Location:\s*(.*?)</div>")))
+    post, attrs, location = F.col("_post"), F.col("_attrs"), F.col("_location")
+    p = with_parts(
+        page_scan(pages, "rennlist", "detail"),
+        _post=field("body", r'<div\b[^>]*id="post_message_[^"]*"[^>]*>(.*?)</div>'),
+        _first=field(post, r"<p\b[^>]*>(.*?)</p>"),
+        _attrs=_pairs(F.coalesce("_first", F.lit("")), r"<b>([^<]*?):</b>(.*?)(?=<br|$)"),
+        _location=clean_text(element_text(field("body", r"<div>Location:\s*(.*?)</div>"))))
     loc_parts = F.split(F.coalesce(location, F.lit("")), ",")
     city0 = strip_ws(F.get(loc_parts, 0))
     state0 = F.regexp_replace(F.coalesce(strip_ws(F.get(loc_parts, 1)), F.lit("")), "[0-9]", "")
@@ -406,24 +422,27 @@ def listings_dealer(pages: DataFrame, states: DataFrame) -> DataFrame:
     The definition list pairs each label with its value cell by position; a Price label that owns two cells
     keeps the second, and later labels shift by one. The title is "year Porsche model" from the headline.
     """
-    p = page_scan(pages, "dealer", "detail")
-    headline = clean_text(element_text(field("body", r'<div\b[^>]*id="headline"[^>]*>.*?<h1\b[^>]*>(.*?)</h1>')))
-    labels = F.transform(F.regexp_extract_all("body", F.lit(r"(?s)<dt\b[^>]*>(.*?)</dt>"), 1),
-                         lambda x: strip_ws(F.regexp_replace(element_text(x), ":$", "")))
-    values = F.regexp_extract_all("body", F.lit(r"(?s)<dd\b[^>]*>(.*?)</dd>"), 1)
+    labels, values = F.col("_labels"), F.col("_values")
     price_at = F.array_position(labels, "Price").cast("int")
     extra = (F.size(values) > F.size(labels)) & (price_at > 0)
     aligned = F.when(extra, F.concat(F.slice(values, 1, F.greatest(price_at - 1, F.lit(0))),
                                      F.slice(values, price_at + 1, F.size(values)))).otherwise(values)
-    pairs = F.zip_with(labels, aligned, lambda k, v: F.struct(k.alias("label"),
-                                                              clean_text(element_text(v)).alias("value")))
-    location = clean_text(element_text(field("body", r"Located\s+in\s+([^<]*)<")))
+    p = with_parts(
+        page_scan(pages, "dealer", "detail"),
+        _headline=clean_text(element_text(field("body", r'<div\b[^>]*id="headline"[^>]*>.*?<h1\b[^>]*>(.*?)</h1>'))),
+        _labels=F.transform(F.regexp_extract_all("body", F.lit(r"(?s)<dt\b[^>]*>(.*?)</dt>"), 1),
+                            lambda x: strip_ws(F.regexp_replace(element_text(x), ":$", ""))),
+        _values=F.regexp_extract_all("body", F.lit(r"(?s)<dd\b[^>]*>(.*?)</dd>"), 1),
+        _pairs=F.zip_with(labels, aligned, lambda k, v: F.struct(k.alias("label"),
+                                                                 clean_text(element_text(v)).alias("value"))),
+        _location=clean_text(element_text(field("body", r"Located\s+in\s+([^<]*)<"))),
+        _model=clean_text(element_text(field("body", r'<span\b[^>]*itemprop="model"[^>]*>(.*?)</span>'))))
+    headline, pairs, location, model = (F.col(c) for c in ("_headline", "_pairs", "_location", "_model"))
     loc = F.regexp_extract(F.coalesce(location, F.lit("")), r"^(.*),\s*(.*)$", 1)
     loc_state = F.regexp_extract(F.coalesce(location, F.lit("")), r"^(.*),\s*(.*)$", 2)
     cond_year = F.regexp_extract(F.coalesce(headline, F.lit("")), r"^(\D+)\s(\d+)", 0)
     year = F.regexp_extract(F.coalesce(headline, F.lit("")), r"^(\D+)\s(\d+)", 2).try_cast("int")
     after_make = strip_ws(F.regexp_extract(F.coalesce(headline, F.lit("")), r"^\D+\s\d+\s+\S+\s*(.*)$", 1))
-    model = clean_text(element_text(field("body", r'<span\b[^>]*itemprop="model"[^>]*>(.*?)</span>')))
     gearbox = _value(pairs, "Transmission")
     drive = F.lower(F.coalesce(_value(pairs, "Drivetrain"), F.lit("")))
     condition = _value(pairs, "Condition")
@@ -483,9 +502,11 @@ def model_noise_strip(model_text: Column, phrases: list[str] = MODEL_NOISE_PHRAS
 
 def hemmings_details(pages: DataFrame) -> DataFrame:
     """Detail pages of the classic-car marketplace joined to their card, with the title split and model text."""
-    p = page_scan(pages, "hemmings", "detail")
-    block = F.coalesce(field("body", r'<div\b[^>]*id="listing-description-details"[^>]*>(.*?)</div>'), F.lit(""))
-    attrs = _pairs(block, r"(?:<p>|<br\s*/?>)\s*([A-Za-z #]+?):\s*(.*?)(?=<br|</p>)")
+    block, attrs = F.col("_block"), F.col("_attrs")
+    p = with_parts(
+        page_scan(pages, "hemmings", "detail"),
+        _block=F.coalesce(field("body", r'<div\b[^>]*id="listing-description-details"[^>]*>(.*?)</div>'), F.lit("")),
+        _attrs=_pairs(block, r"(?:<p>|<br\s*/?>)\s*([A-Za-z #]+?):\s*(.*?)(?=<br|</p>)"))
     detail = p.select(
         "page_id", "run_id", "fetched_at", "url",
         F.regexp_replace(F.coalesce(_value(attrs, "Mileage"), F.lit("")), r"[^0-9.]", "").alias("_miles"),
