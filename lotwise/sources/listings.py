@@ -34,11 +34,7 @@ FEATURE_SEPARATOR = "\r\n "
 
 
 def contains_any_lower(c: Column, words: list[str]) -> Column:
-    low = F.lower(c)
-    test = F.lit(False)
-    for w in words:
-        test = test | F.coalesce(low.contains(w), F.lit(False))
-    return test
+    return contains_any(F.lower(c), words)
 
 
 def listings_carmax(pages: DataFrame) -> DataFrame:
