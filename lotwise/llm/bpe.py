@@ -163,6 +163,16 @@ def worker_encoder(sent: Broadcast) -> Encoder:
     return _encoders[key]
 
 
+def forget_texts() -> None:
+    """Free what encoders of this Python worker remember of earlier texts.
+
+    A function of the module, because a task's own function reaches workers with copies of the variables that it names.
+    """
+    for encoder in _encoders.values():
+        encoder.forget()
+    pa.default_memory_pool().release_unused()
+
+
 def with_tokens(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Replace the column ``text`` by the token ids of the whole text; a null text has none, like an empty one.
 
@@ -198,8 +208,7 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, start = sent.value
-        for encoder in _encoders.values():  # this worker may have encoded before
-            encoder.forget()
+        forget_texts()  # this worker may have encoded before
 
         def bytes_of(ids: np.ndarray) -> bytes:
             length = start[ids + 1] - start[ids]

@@ -7,13 +7,15 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lotwise.llm import languages
+from lotwise.llm import bpe, languages
 from lotwise.llm.bpe import Encoder, read_vocabulary, with_text, with_tokens
 from lotwise.llm.fingerprints import likeness, with_fingerprints, within_radius
 from lotwise.llm.language_model import score_texts
@@ -168,6 +170,19 @@ def test_encoding_equals_the_library(spark, tokenizer):
     assert [r.decoded for r in found] == [t or "" for t in asked]
 
 
+def test_decoding_frees_what_encoding_remembers(spark, tokenizer, monkeypatch):
+    vocabulary, _ = tokenizer
+    sent = []
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: SimpleNamespace(value=value))
+    monkeypatch.setattr(bpe, "map_batches", lambda rows, run, schema: sent.append(run) or rows)
+    monkeypatch.setattr(bpe, "_encoders", {0: Encoder(vocabulary)})
+    bpe._encoders[0].encode("some words to remember")
+    with_text(spark.createDataFrame([(1, [5])], "doc_id long, tokens array<int>"), vocabulary)
+    decode = cloudpickle.loads(cloudpickle.dumps(sent[0]))  # as it reaches a worker
+    assert len(bpe._encoders[0]) > 0 and list(decode(iter([]))) == []
+    assert len(bpe._encoders[0]) == 0
+
+
 def test_counts_follow_edits(spark, tokenizer):
     vocabulary, ids = tokenizer
     draw = random.Random(2)
