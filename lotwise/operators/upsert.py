@@ -47,20 +47,22 @@ _UNLESS_SAID = {"sold_state": 0, "active": 1}
 _KEPT_ON_UPDATE = ["listing_id", "listing_date", "created", "pcf_id", "vin_id", "listing_body_type"]
 
 
-def latest_per_listing(observations: DataFrame) -> DataFrame:
+def latest_per_listing(observations: DataFrame, within: list[str] | None = None) -> DataFrame:
     """One observation per (site, VIN, URL): the latest capture, since a later page supersedes an earlier one.
 
-    A capture without a VIN takes the one that another capture of its URL shows.
+    A capture without a VIN takes the one that another capture of its URL shows. With ``within``, each value of those
+    columns is a batch of its own.
     """
+    place = [*(within or []), "site_id", "url"]
     keyed = observations.withColumn("_vin", norm_vin("vin"))
-    shown = (keyed.where(F.col("_vin") != "").groupBy("site_id", "url")
+    shown = (keyed.where(F.col("_vin") != "").groupBy(*place)
              .agg(F.max_by("_vin", F.struct("fetched_at", "page_id")).alias("_shown")))
-    keyed = keyed.join(shown, ["site_id", "url"], "left").withColumn(
+    keyed = keyed.join(shown, place, "left").withColumn(
         "_vin", F.when(F.col("_vin") == "", F.coalesce("_shown", F.lit(""))).otherwise(F.col("_vin"))).drop("_shown")
-    cols = [c for c in keyed.columns if c not in ("site_id", "_vin", "url")]
+    cols = [c for c in keyed.columns if c not in (*place, "_vin")]
     latest = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
-    return (keyed.groupBy("site_id", "_vin", "url").agg(latest.alias("_o"))
-            .select("site_id", "_vin", "url", *[F.col(f"_o.{c}").alias(c) for c in cols]))
+    return (keyed.groupBy(*place, "_vin").agg(latest.alias("_o"))
+            .select(*place, "_vin", *[F.col(f"_o.{c}").alias(c) for c in cols]))
 
 
 def _stored_keys(stored: DataFrame) -> DataFrame:
