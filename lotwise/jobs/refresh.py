@@ -15,10 +15,10 @@ from lotwise.sources import store
 from lotwise.sources.tables import Tables
 
 
-def _all_observations(t: Tables) -> DataFrame:
+def _all_observations(t: Tables, *columns: str) -> DataFrame:
     """Every source's observations, extracted once and stored, since matching and upserting read them several
-    times."""
-    obs = obs_plan.all_observations(t.captured_pages, t.state_codes, t.metro_gazetteer)
+    times. With ``columns``, only what these need is read from the pages."""
+    obs = obs_plan.all_observations(t.captured_pages, t.state_codes, t.metro_gazetteer).select(*columns or "*")
     return store.write_snapshot(obs, store.new_snapshot_path(t.spark, "observations"))
 
 
@@ -110,10 +110,10 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pages = t.captured_pages
     gate = run_completeness_gate(t.search_targets, pages)
-    return history.listing_history(pages, _all_observations(t), t.site_registry, gate)
+    return history.listing_history(pages, _all_observations(t, *history.OBSERVED), t.site_registry, gate)
 
 
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and pair of sources, how many vehicles each lists, both list and only one lists."""
     t = Tables(spark, data_dir)
-    return history.source_overlap(t.captured_pages, _all_observations(t), t.site_registry)
+    return history.source_overlap(t.captured_pages, _all_observations(t, *history.OBSERVED), t.site_registry)

@@ -13,6 +13,8 @@ from lotwise.sources.pages import OK_STATUS
 
 SWEPT_SOURCES = [source for source, site in SITE_IDS.items() if site in SWEPT_SITES]
 
+OBSERVED = ["page_id", "vin", "price", "sold_state"]  # the columns read from observations
+
 
 def listing_requests(pages: DataFrame, observations: DataFrame, registry: DataFrame) -> DataFrame:
     """Each registered source's listings in each run that asked for their page, with what the run read there.

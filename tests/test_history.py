@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from lotwise.jobs import refresh
 from lotwise.operators.history import listing_history, source_overlap
 
 SITES = {"carmax": 1, "rennlist": 2, "autotrader": 5}
@@ -102,3 +103,10 @@ def test_overlap(spark, runs):
         expected |= {(week, a, b, len(listed[a]), len(listed[b]), len(listed[a] & listed[b]), only[a], only[b]) for a, b in combinations(sorted(listed), 2)}
     table, observations, registry, _ = tables(spark, runs)
     assert {tuple(r) for r in source_overlap(table, observations, registry).collect()} == expected
+
+
+def test_only_the_columns_that_history_reads_are_extracted(spark, small_dir, monkeypatch):
+    extracted = []
+    monkeypatch.setattr(refresh.store, "write_snapshot", lambda df, path: extracted.append(df.columns) or df)
+    refresh.listing_history(spark, small_dir)
+    assert extracted == [["page_id", "vin", "price", "sold_state"]]
