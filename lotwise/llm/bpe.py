@@ -32,6 +32,7 @@ _NEVER = 1 << 40
 _MOST_WORDS = 150_000  # remembered at once in a worker
 _MOST_PAIRS = 200_000
 _DECODE_IDS = 1 << 18  # decoded at once
+_SENT_TEXT = 1 << 17  # characters that decoding returns at once
 
 
 def _byte_letters() -> dict[str, int]:
@@ -198,7 +199,8 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
     """Replace the token array by the text that it stands for; a null array gives an empty text.
 
     All token bytes lie one after another, with a table of where each starts. Bytes that are no UTF-8 together become
-    replacement characters. An id outside the vocabulary ends the job with an ``IndexError``.
+    replacement characters. An id outside the vocabulary ends the job with an ``IndexError``. Texts return in small
+    batches, because decoding is faster than what reads them.
     """
     size = max(vocabulary.tokens) + 1
     pieces = [vocabulary.tokens.get(k, b"") for k in range(size)]
@@ -216,12 +218,16 @@ def with_text(documents: DataFrame, vocabulary: Vocabulary, tokens: str = "token
             return data[np.arange(end[-1]) + np.repeat(start[ids] - end + length, length)].tobytes()
 
         for batch in batches:
-            decoded = []
-            for row in batch.column(tokens):
+            decoded, chars, first = [], 0, 0
+            for k, row in enumerate(batch.column(tokens), start=1):
                 ids = row.values.to_numpy(zero_copy_only=False) if row.values is not None else np.zeros(0, dtype=np.int32)
-                parts = [bytes_of(ids[k:k + _DECODE_IDS]) for k in range(0, len(ids), _DECODE_IDS)]
+                parts = [bytes_of(ids[at:at + _DECODE_IDS]) for at in range(0, len(ids), _DECODE_IDS)]
                 decoded.append(b"".join(parts).decode("utf-8", "replace"))
-            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(decoded, pa.string())], names=[*kept, text])
+                chars += len(decoded[-1])
+                if chars >= _SENT_TEXT or k == batch.num_rows:
+                    rows = batch.slice(first, k - first)
+                    yield pa.record_batch([*(rows.column(c) for c in kept), pa.array(decoded, pa.string())], names=[*kept, text])
+                    decoded, chars, first = [], 0, k
 
     schema = T.StructType([*(documents.schema[c] for c in kept), T.StructField(text, T.StringType())])
     return documents.select(*kept, tokens).transform(map_batches, run, schema)

@@ -10,6 +10,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -183,6 +184,20 @@ def test_decoding_frees_what_encoding_remembers(spark, tokenizer, monkeypatch):
     assert len(bpe._encoders[0]) == 0
 
 
+def test_decoded_texts_return_in_small_batches(spark, tokenizer, monkeypatch):
+    vocabulary, _ = tokenizer
+    sent = []
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: SimpleNamespace(value=value))
+    monkeypatch.setattr(bpe, "map_batches", lambda rows, run, schema: sent.append(run) or rows)
+    with_text(spark.createDataFrame([(1, [5])], "doc_id long, tokens array<int>"), vocabulary)
+    ids = np.frombuffer(Encoder(vocabulary).encode("some words " * 500), dtype=np.int32)
+    batch = pa.record_batch({"doc_id": range(200), "tokens": pa.array([None if k == 7 else ids for k in range(200)], pa.list_(pa.int32()))})
+    found = list(sent[0](iter([batch, batch.slice(150)])))
+    assert max(b.column("decoded").nbytes for b in found) < 150_000
+    assert [k for b in found for k in b.column("doc_id").to_pylist()] == [*range(200), *range(150, 200)]
+    assert [t for b in found for t in b.column("decoded").to_pylist()] == ["" if k == 7 else "some words " * 500 for k in [*range(200), *range(150, 200)]]
+
+
 def test_counts_follow_edits(spark, tokenizer):
     vocabulary, ids = tokenizer
     draw = random.Random(2)
