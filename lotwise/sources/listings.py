@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.html import element_inner, field
-from lotwise.functions.text import (clean_text, contains_any, digits_only, element_text, html_unescape, int_or_zero,
+from lotwise.functions.text import (clean_text, contains_any, digits_only, element_text, html_unescape, int_or_zero, let,
                                     split_first_comma, strip_tags, strip_ws)
 from lotwise.functions.titles import listing_title_parts
 from lotwise.operators.geo import neighborhood_validate
@@ -41,8 +41,9 @@ def listings_carmax(pages: DataFrame) -> DataFrame:
     """One listing per carmax detail page whose embedded vehicle JSON parses."""
     p = page_scan(pages, "carmax", "detail").select(
         "page_id", "run_id", "url", "fetched_at", "body", field("body", CARMAX_VEHICLE_SPAN).alias("_json"))
-    p = p.where(F.col("_json").isNotNull() & parses_as_json(F.col("_json")))
-    v = p.withColumn("v", F.from_json("_json", CARMAX_VEHICLE_SCHEMA))
+    wanted = let("_json", lambda j: parses_as_json(j) & ~contains_any_lower(
+        F.from_json(j, "Description STRING")["Description"], CARMAX_DROP_WORDS))
+    v = p.where(wanted).withColumn("v", F.from_json("_json", CARMAX_VEHICLE_SCHEMA))
     bubble = clean_text(element_text(field("body", element_inner("div", "info-bubble"))))
     city, state = split_first_comma(F.coalesce(bubble, F.lit("")))
     features = F.coalesce(F.col("v.Features"), F.array())
@@ -50,8 +51,7 @@ def listings_carmax(pages: DataFrame) -> DataFrame:
         F.transform(features, lambda f: F.concat(F.coalesce(f["DisplayText"], F.lit("")), F.lit(FEATURE_SEPARATOR))),
         "")
     return (
-        v.where(~contains_any_lower(F.col("v.Description"), CARMAX_DROP_WORDS))
-        .select(
+        v.select(
             "page_id", "url",
             F.coalesce(F.upper("v.Vin"), F.lit("")).alias("vin"),
             F.col("v.Year").alias("listing_year"),
@@ -191,10 +191,9 @@ def auto_or_manual(c: Column) -> Column:
 
 def _pairs(text: Column, pattern: str) -> Column:
     """Array of (label, value) structs from a two-group pattern; values cleaned of tags and entities."""
-    labels = F.regexp_extract_all(text, F.lit("(?s)" + pattern), 1)
-    values = F.regexp_extract_all(text, F.lit("(?s)" + pattern), 2)
-    return F.zip_with(labels, values, lambda k, v: F.struct(
-        strip_ws(element_text(k)).alias("label"), clean_text(element_text(v)).alias("value")))
+    return let(text, lambda t: F.zip_with(
+        F.regexp_extract_all(t, F.lit("(?s)" + pattern), 1), F.regexp_extract_all(t, F.lit("(?s)" + pattern), 2),
+        lambda k, v: F.struct(strip_ws(element_text(k)).alias("label"), clean_text(element_text(v)).alias("value"))))
 
 
 def _value(pairs: Column, label: str) -> Column:
@@ -311,9 +310,8 @@ def listings_craigslist(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
         F.when(F.col("url").contains("/ctd/"), F.lit("Dealership"))
         .when(F.col("url").contains("/cto/"), F.lit("Private Party")).otherwise(F.lit("")).alias("seller_type"),
     ).where(~_unwanted(F.col("title"), scam=True))
-    cards = cardlib.cards_craigslist(pages, gazetteer)
-    cities = neighborhood_validate(cards, gazetteer_leaf_names(gazetteer))
-    cards = cards.join(cities, ["page_id", "pos"], "left").select("run_id", "url", "page_id", "pos", "price", "posted_at", "city")
+    cards = neighborhood_validate(cardlib.cards_craigslist(pages, gazetteer), gazetteer_leaf_names(gazetteer),
+                                  "run_id", "url", "price", "posted_at")
     rows = (with_latest_card(detail, cards, pages)
             .join(broadcast_if_small(cardlib.metro_states(gazetteer)), "search_term", "left"))
     sold = _sold_by_title(F.col("title"))
@@ -356,9 +354,10 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
     p = with_parts(
         page_scan(pages, "rennlist", "detail"),
         _post=field("body", r'<div\b[^>]*id="post_message_[^"]*"[^>]*>(.*?)</div>'),
-        _first=field(post, r"<p\b[^>]*>(.*?)</p>"),
+        _first=let(post, lambda text: field(text, r"<p\b[^>]*>(.*?)</p>")),
         _attrs=_pairs(F.coalesce("_first", F.lit("")), r"<b>([^<]*?):</b>(.*?)(?=<br|$)"),
         _location=clean_text(element_text(field("body", r"<div>Location:\s*(.*?)</div>"))))
+    p = p.where(let(attrs, lambda a: _value(a, "Year").isNotNull() & _value(a, "Make").isNotNull()))
     loc_parts = F.split(F.coalesce(location, F.lit("")), ",")
     city0 = strip_ws(F.get(loc_parts, 0))
     state0 = F.regexp_replace(F.coalesce(strip_ws(F.get(loc_parts, 1)), F.lit("")), "[0-9]", "")
@@ -371,7 +370,6 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
     make_text = _value(attrs, "Make")
     detail = p.select(
         "page_id", "run_id", "fetched_at", "url",
-        year_text.alias("_year"), make_text.alias("_make"),
         clean_text(element_text(field("body", r"<h1\b[^>]*>(.*?)</h1>"))).alias("title"),
         year_text.try_cast("int").alias("listing_year"), make_text.alias("make"), model.alias("model"),
         strip_ws(F.concat_ws(" ", model, trim)).alias("model_detail"),
@@ -391,7 +389,7 @@ def listings_rennlist(pages: DataFrame, states: DataFrame) -> DataFrame:
         forum_post_date(element_text(field("body", r'<div\b[^>]*class="postdate"[^>]*>(.*?)</div>')),
                         F.col("fetched_at")).alias("listing_date"),
         F.coalesce(F.col("body").contains("Closed Thread"), F.lit(False)).alias("_closed"),
-    ).where(F.col("_year").isNotNull() & F.col("_make").isNotNull() & ~_unwanted(F.col("title"), scam=True))
+    ).where(~_unwanted(F.col("title"), scam=True))
     cards = cardlib.cards_rennlist(pages, max_pages=None).select("run_id", "url", "page_id", "pos", "badge", "sold")
     rows = with_state_code(with_latest_card(detail, cards, pages), states)
     no_card = F.col("card_page_id").isNull()
