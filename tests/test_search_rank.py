@@ -42,3 +42,8 @@ def test_rank_and_limit_match_brute_force(spark, folder, request):
     assert as_set(got) == as_set(want)
     limited = want[(want["rank"] <= 50) & ((want.source != "rennlist") | (want.page_no <= 5))]
     assert as_set(pages.search_limit(spark, data_dir).toPandas()) == as_set(limited)
+
+
+def test_ranking_reads_the_result_pages_once(spark, small_dir):
+    ranked = pages.search_rank(spark, small_dir)
+    assert [f for f in ranked.inputFiles() if "captured_pages" in f] == []
