source_overlap: work out the start of each run once

Symptom: the small table of runs was computed from all captured pages twice: to check that it is small enough to broadcast, and again in the join.
Evidence: the size check ran a job of its own over the pages and threw its rows away.
Fix: fetch_if_small keeps the rows that the check fetches, at most 100001, and broadcasts them. listing_history uses it for its runs too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1147 -> 919 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.97 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4361 -> 2894 s, shuffle 2.90 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 39.21 -> 35.99 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1356 -> 859 s, shuffle 0.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.97 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import norm_vin
-from lotwise.operators.joins import broadcast_if_small
+from lotwise.operators.joins import broadcast_if_small, fetch_if_small
 from lotwise.operators.sweep import SWEPT_SITES
 from lotwise.sources.listings import SITE_IDS
 from lotwise.sources.pages import OK_STATUS
@@ -52,7 +52,7 @@ def listing_history(pages: DataFrame, observations: DataFrame, registry: DataFra
     in_time = Window.partitionBy(*listing).orderBy("at")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    requests = (listing_requests(pages, observations, registry).join(broadcast_if_small(_runs(pages, gate)), ["source", "run_id"])
+    requests = (listing_requests(pages, observations, registry).join(fetch_if_small(_runs(pages, gate)), ["source", "run_id"])
                 .withColumns({"known": F.max("read").over(so_far), "next_request": F.lead("at").over(in_time),
                               "latest_vin": F.last(F.when(F.col("read") & (F.col("vin") != ""), F.col("vin")), ignorenulls=True).over(ever)}))
     missed = F.col("next_sweep").isNotNull() & (F.col("next_request").isNull() | (F.col("next_sweep") < F.col("next_request")))
@@ -76,7 +76,7 @@ def source_overlap(pages: DataFrame, observations: DataFrame, registry: DataFram
     Every vehicle and week is reduced to the set of its sources. There are few different sets, and all counts follow from
     how many vehicles have each.
     """
-    started = broadcast_if_small(pages.groupBy("source", "run_id").agg(F.to_date(F.date_trunc("week", F.min("fetched_at"))).alias("week_start")))
+    started = fetch_if_small(pages.groupBy("source", "run_id").agg(F.to_date(F.date_trunc("week", F.min("fetched_at"))).alias("week_start")))
     listed = listing_requests(pages, observations, registry).where("read AND vin <> ''").join(started, ["source", "run_id"])
     sets = (listed.groupBy("week_start", "vin").agg(F.array_sort(F.collect_set("source")).alias("sources"))
             .groupBy("week_start", "sources").agg(F.count("*").alias("n")))

@@ -25,6 +25,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if _CHECKED[key] else df
 
 
+def fetch_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a lookup that takes a scan of a large table to work out.
+
+    The size check fetches the rows, at most ``max_rows`` and one, and a small lookup is broadcast from these instead of
+    being worked out again by the join.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df
+
+
 def left_join_known(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str = "listing_id") -> DataFrame:
     """``rows`` left-joined with ``lookup`` on ``key``, with the rows that have no key spread over all tasks.
 
